@@ -30,6 +30,44 @@ def plain_decimal_text(value: Column) -> Column:
     return F.when(value.isNull(), None).when(text.rlike(_SCIENTIFIC), expanded).otherwise(text)
 
 
+def round_tenths_exact(x: Column) -> Column:
+    """Round a double to tenths by its exact binary value, ties to even, as an
+    integer count of tenths.
+
+    ``10 * x`` is formed exactly as the unevaluated sum ``s + err`` of two
+    doubles (``8x`` and ``2x`` are exact; TwoSum recovers the rounding error),
+    so values like 42.65, stored just below the decimal tie, round down as
+    correctly rounded formatting does, not up as a half-up rule on the
+    shortest decimal text would.
+    """
+    a = x * 8.0
+    b = x * 2.0
+    s = a + b
+    bb = s - a
+    err = (a - (s - bb)) + (b - bb)
+    n0 = F.floor(s)
+    u = (s - n0) - 0.5
+    up = (
+        F.when(u > 0, True)
+        .when(u < 0, False)
+        .when(err > 0, True)
+        .when(err < 0, False)
+        .otherwise(F.pmod(n0, F.lit(2)) == 1)
+    )
+    return n0 + F.when(up, 1).otherwise(0)
+
+
 def percent_one_decimal(fraction: Column) -> Column:
-    """0.85 -> '85.0%'."""
-    return F.format_string("%.1f%%", fraction * 100)
+    """0.85 -> '85.0%': the fraction times 100 with one correctly rounded decimal."""
+    x = fraction * 100.0
+    tenths = round_tenths_exact(x)
+    magnitude = F.abs(tenths)
+    negative = (tenths < 0) | ((tenths == 0) & (x < 0))
+    text = F.concat(
+        F.when(negative, F.lit("-")).otherwise(F.lit("")),
+        F.floor(magnitude / 10).cast("string"),
+        F.lit("."),
+        F.pmod(magnitude, F.lit(10)).cast("string"),
+        F.lit("%"),
+    )
+    return F.when(fraction.isNotNull() & ~F.isnan(fraction), text)
