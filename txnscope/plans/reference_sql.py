@@ -14,7 +14,7 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 # Fragments only included by other statements.
-FRAGMENTS = {"silver_rows", "scored_rows", "decoded_messages", "message_silver_rows"}
+FRAGMENTS = {"silver_rows", "scored_rows", "decoded_messages", "message_silver_rows", "split_rows", "holdout_metrics"}
 
 
 def _strip_comments(text: str) -> str:
