@@ -271,3 +271,57 @@ def release_gate_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def probability_of(df: DataFrame) -> DataFrame:
     return df.withColumn("probability", vector_to_array("probability")[1])
+
+
+# ---------------------------------------------------------------- tuning
+
+
+def _train_rows(spark: SparkSession, base_dir: str, folder: str) -> DataFrame:
+    rows = split_rows(spark, base_dir, folder)
+    return rows.where("split = 'train'")
+
+
+def rf_grid_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Five-fold grid search over the forest grid; one row per distinct fitted setting."""
+    from txnscope.models import tuning as TN
+
+    train = _train_rows(spark, base_dir, run_folder(spark, "rf-grid"))
+    return TN.results_table(spark, TN.cross_validate(train, TN.forest_settings(), TN.forest_model), distinct=True)
+
+
+def gbt_random_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Five-fold random search of 50 boosting settings drawn with seed 42."""
+    from txnscope.models import tuning as TN
+
+    train = _train_rows(spark, base_dir, run_folder(spark, "gbt-search"))
+    return TN.results_table(spark, TN.cross_validate(train, TN.boosting_settings(), TN.boosting_model),
+                            distinct=False)
+
+
+def tune_and_select_models(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Best forest (grid) and best boosting (random search) by mean fold F1, each
+    refitted on all train rows and scored on test; the higher test F1 wins (ties
+    to boosting) and is saved."""
+    from txnscope.models import tuning as TN
+
+    folder = run_folder(spark, "tuned")
+    rows = split_rows(spark, base_dir, folder)
+    train = rows.where("split = 'train'")
+    families = [
+        (C.FOREST, TN.forest_settings(), TN.forest_model),
+        (C.BOOSTING, TN.boosting_settings(), TN.boosting_model),
+    ]
+    out, models = [], {}
+    for name, settings, build in families:
+        result = TN.cross_validate(train, settings, build)
+        best = max(range(len(settings)), key=lambda i: (result.mean_f1[i], -i))
+        models[name] = C.pipeline(build(settings[best])).fit(train)
+        preds = _test_predictions(models[name], rows)
+        f1 = binary_metrics(preds, label_col=LABEL_COLUMN).select("f1_score").first()[0]
+        out.append((name, TN.settings_text(settings[best]), result.mean_f1[best], float(f1)))
+    top = max(out, key=lambda r: (r[3], r[0] == C.BOOSTING))[0]
+    models[top].write().overwrite().save(f"{folder}/model")
+    return spark.createDataFrame(
+        [(n, p, cv, f1, n == top) for n, p, cv, f1 in out],
+        "model_name string, best_params string, best_cv_f1 double, f1_score double, is_best boolean",
+    )
