@@ -43,16 +43,28 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+# Settings for large inputs: adaptive execution re-plans joins and partition
+# counts from runtime sizes and splits skewed join partitions; scan splits
+# and post-shuffle partitions are sized to fit executor memory.
+LARGE_DATA_SETTINGS = {
+    "spark.sql.session.timeZone": SESSION_TIME_ZONE,
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def default_session(app_name: str = "txnscope", master: str | None = None) -> SparkSession:
-    """Session with the settings the jobs assume: UTC, AQE, no UI."""
-    builder = SparkSession.builder.appName(app_name)
+    """Session with the settings the jobs assume: UTC, adaptive execution,
+    RocksDB stream state, no UI."""
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
-    spark = (
-        builder.config("spark.sql.session.timeZone", SESSION_TIME_ZONE)
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
-    return spark
+    for key, value in LARGE_DATA_SETTINGS.items():
+        builder = builder.config(key, value)
+    return builder.getOrCreate()
