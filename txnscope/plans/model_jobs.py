@@ -25,6 +25,8 @@ from txnscope.streaming.runner import finish, start_table_sink
 
 # ---------------------------------------------------------------- data side
 
+TRAINING_ROWS_PER_PARTITION = 500_000
+
 
 def split_rows(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Complete, de-duplicated feature rows with ``split``, ``fold`` and ``label``,
@@ -32,7 +34,14 @@ def split_rows(spark: SparkSession, base_dir: str, folder: str | None = None) ->
     prepare(spark)
     folder = folder or run_folder(spark, "split")
     rows = training_rows(read_table(spark, base_dir, "feature_rows"))
-    write_table(label_double(stratified_split(rows)), f"{folder}/split")
+    split = label_double(stratified_split(rows))
+    write_table(split, f"{folder}/split_stage")
+    staged = spark.read.parquet(f"{folder}/split_stage")
+    # Iterative fits run one Spark job per tree level or boosting round, so the
+    # training table is laid out in partitions sized by rows: one for small
+    # tables, many for large ones.
+    partitions = max(1, -(-staged.count() // TRAINING_ROWS_PER_PARTITION))
+    write_table(staged.repartition(partitions), f"{folder}/split")
     return spark.read.parquet(f"{folder}/split")
 
 

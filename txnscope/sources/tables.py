@@ -42,3 +42,15 @@ def stream_table(
         return reader.parquet(path)
     folder, _, file_name = path.rstrip("/").rpartition("/")
     return reader.option("pathGlobFilter", file_name).parquet(folder or ".")
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None,
+                    partition_column: str | None = None, lower: int | None = None, upper: int | None = None,
+                    partitions: int | None = None) -> DataFrame:
+    """Read a database table over JDBC; with a numeric partition column the read
+    is split into ``partitions`` parallel range queries."""
+    props = dict(properties or {})
+    if partition_column and partitions:
+        return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower, upperBound=upper,
+                               numPartitions=partitions, properties=props)
+    return spark.read.jdbc(url, table, properties=props)

@@ -66,3 +66,13 @@ def dropped_by_watermark(progress: list[dict]) -> int:
         for op in p.get("stateOperators", []) or []:
             total += int(op.get("numRowsDroppedByWatermark", 0) or 0)
     return total
+
+
+def start_console_sink(df: DataFrame, output_mode: str = "append", truncate: bool = False,
+                       rows: int = 20, available_now: bool = True) -> StreamingQuery:
+    """Print each micro-batch on the driver's console (for alerts and debugging)."""
+    writer = df.writeStream.format("console").outputMode(output_mode).option("truncate", str(truncate).lower()).option(
+        "numRows", str(rows))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
