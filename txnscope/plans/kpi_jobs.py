@@ -9,22 +9,27 @@ from txnscope.plans.common import silver_from_records
 
 
 def gold_window_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gold layer: revenue, fraud and distinct users and devices per ten-minute window, merchant, payment method and country."""
     return windowed_kpis(silver_from_records(spark, base_dir), GOLD)
 
 
 def merchant_sliding_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merchant and payment-method KPIs over fifteen-minute windows sliding every five minutes (each payment counts in three windows)."""
     return windowed_kpis(silver_from_records(spark, base_dir), MERCHANT)
 
 
 def user_hourly_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly spending profile per user and country, flagged suspicious for many devices, any fraud or many payments."""
     return windowed_kpis(silver_from_records(spark, base_dir), USER)
 
 
 def geo_window_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Volume, value, fraud and enterprise share per thirty-minute window, country and city."""
     return windowed_kpis(silver_from_records(spark, base_dir), GEO)
 
 
 def platform_hourly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Platform-wide hourly totals: volume, distinct users, merchants, devices and countries, fraud, high value and payment-method mix."""
     return windowed_kpis(silver_from_records(spark, base_dir), PLATFORM)
 
 
@@ -40,10 +45,12 @@ PLATFORM_APPROX_COLUMNS = [
 
 
 def gold_kpis_approx_distinct(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gold KPIs with HyperLogLog++ distinct users and devices, for inputs too large for exact distinct state."""
     return windowed_kpis(silver_from_records(spark, base_dir), GOLD, distinct="approx", columns=GOLD_APPROX_COLUMNS)
 
 
 def hourly_summary_approx_distinct(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Platform hourly summary with approximate distinct counts, so the single hourly group keeps a small sketch instead of every id."""
     return windowed_kpis(
         silver_from_records(spark, base_dir), PLATFORM, distinct="approx", columns=PLATFORM_APPROX_COLUMNS
     )

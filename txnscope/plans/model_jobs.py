@@ -6,7 +6,6 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,14 +45,17 @@ def split_rows(spark: SparkSession, base_dir: str, folder: str | None = None) ->
 
 
 def stratified_split_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """80/20 train/test assignment within each label class, reproducible for seed 42."""
     return split_rows(spark, base_dir).select("row_id", LABEL_COLUMN, "split")
 
 
 def stratified_kfold_assign(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Five class-balanced cross-validation folds over the train rows, reproducible for seed 42."""
     return split_rows(spark, base_dir).where("split = 'train'").select("row_id", LABEL_COLUMN, "fold")
 
 
 def standardize_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Features standardised with the train split's mean and population deviation, applied to both splits."""
     rows = split_rows(spark, base_dir)
     scaler = fit_population_scaling(rows.where("split = 'train'"))
     return scaler.transform(rows).select("row_id", "split", *[scaled_name(f) for f in FEATURE_COLUMNS])
@@ -81,11 +83,13 @@ def _test_predictions(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def fit_random_forest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fit the 100-tree forest (depth 10, seed 42) on the train rows; probability and class for each test row."""
     rows = split_rows(spark, base_dir)
     return _test_predictions(_fit(rows, C.forest(), scale=False), rows)
 
 
 def fit_gradient_boosting(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fit boosted trees (100 rounds, rate 0.1, depth 5, seed 42) on the train rows; probability and class for each test row."""
     rows = split_rows(spark, base_dir)
     return _test_predictions(_fit(rows, C.boosting(), scale=False), rows)
 
@@ -100,6 +104,7 @@ def importance_table(spark: SparkSession, names: list[str], importances) -> Data
 
 
 def feature_importance_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Impurity importances of the fitted forest, largest first."""
     rows = split_rows(spark, base_dir)
     forest = _fit(rows, C.forest(), scale=False).stages[-1]
     return importance_table(spark, FEATURE_COLUMNS, forest.featureImportances)
@@ -134,6 +139,7 @@ def train_and_select(spark: SparkSession, base_dir: str, folder: str) -> tuple[D
 
 
 def train_and_select_models(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Train the three classifiers, evaluate them on the test split and save the best by F1; one metrics row per model."""
     metrics, _, _ = train_and_select(spark, base_dir, run_folder(spark, "models"))
     return metrics.select("model_name", "accuracy", "precision", "recall", "f1_score", "roc_auc", "is_best")
 
@@ -144,10 +150,12 @@ def complete_feature_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def score_with_saved(model_path: str, rows: DataFrame) -> DataFrame:
+    """Positive-class probability and class from a saved pipeline (scaling included)."""
     return C.predictions(PipelineModel.load(model_path), rows, ["row_id"])
 
 
 def model_batch_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score every complete feature row with the saved winning model."""
     folder = run_folder(spark, "models")
     _, model_path, _ = train_and_select(spark, base_dir, folder)
     return score_with_saved(model_path, complete_feature_rows(spark, base_dir).drop(LABEL_COLUMN))
@@ -219,6 +227,7 @@ def training_extract(scored: DataFrame) -> DataFrame:
 
 
 def training_extract_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Training rows extracted from scored payments, exported as headered CSV and read back with declared types."""
     folder = run_folder(spark, "extract")
     score_to_table(spark, base_dir, f"{folder}/scored")
     write_csv(training_extract(spark.read.parquet(f"{folder}/scored")), f"{folder}/extract")
@@ -258,6 +267,7 @@ def _holdout_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def binary_classification_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Confusion counts, accuracy, precision, recall, F1 and ROC AUC of each model's hold-out predictions."""
     return _holdout_metrics(spark, base_dir).select(
         "model_name", F.col("rows").cast("bigint"), "tp", "fp", "fn", "tn", "accuracy", "precision", "recall",
         "f1_score", "roc_auc",
@@ -265,23 +275,22 @@ def binary_classification_metrics(spark: SparkSession, base_dir: str) -> DataFra
 
 
 def confusion_and_class_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-class precision, recall, F1 and support with macro and weighted averages, per model."""
     return class_report(_holdout_metrics(spark, base_dir), ["model_name"])
 
 
 def best_model_by_f1(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Models ranked by hold-out F1; rank 1 is the winner even when every F1 is 0."""
     return rank_by_f1(_holdout_metrics(spark, base_dir)).select("model_name", "f1_score", "rank", "is_best")
 
 
 def release_gate_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each model's hold-out precision, recall and F1 pass the release thresholds."""
     return release_gate(_holdout_metrics(spark, base_dir)).select(
         "model_name", "precision", "recall", "f1_score", "passed"
     )
 
 
-def probability_of(df: DataFrame) -> DataFrame:
-    return df.withColumn("probability", vector_to_array("probability")[1])
-
-
 # ---------------------------------------------------------------- tuning
 
 

@@ -25,16 +25,19 @@ def _inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def explanation_query_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The retrieval query text of each explanation request, built from its amount and merchant."""
     requests, _ = _inputs(spark, base_dir)
     return requests.select("request_id", query_text(F.col("amount"), F.col("merchant")).alias("query_text"))
 
 
 def top3_passage_retrieval(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The three knowledge-base passages with the highest inner product to each request's vector."""
     requests, passages = _inputs(spark, base_dir)
     return top_k_rows(retrieve_top_k(requests, passages, k=3))
 
 
 def retrieval_confidence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Confidence of each explanation: the mean of its three retrieval scores over ten, capped at 1."""
     requests, passages = _inputs(spark, base_dir)
     top = retrieve_top_k(requests, passages, k=3)
     return top.select("request_id", confidence(F.col("top_scores")).alias("confidence"))

@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnscope.operators.risk import ALERT_LEVELS, SCORED_COLUMNS, alert_feed, first_match_score, score_payments
+from txnscope.operators.risk import (
+    SCORED_COLUMNS,
+    alert_feed,
+    alert_rate_by_merchant,
+    first_match_score,
+    score_payments,
+)
 from txnscope.operators.velocity import add_user_velocity
 from txnscope.plans.common import read_back, silver_from_records, write_table
 from txnscope.session import run_folder
@@ -22,6 +28,7 @@ def score_to_table(spark: SparkSession, base_dir: str, path: str) -> None:
 
 
 def fraud_scoring_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score every silver payment with the points rules and 30-minute user velocity, classify its risk and write the scored table partitioned by risk level."""
     out = run_folder(spark, "scored")
     score_to_table(spark, base_dir, out)
     return read_back(spark, out, SCORED_COLUMNS)
@@ -35,7 +42,15 @@ def fraud_alert_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return alert_feed(spark.read.parquet(out)).select(*ALERT_COLUMNS)
 
 
+def merchant_alert_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily alert counts and alert rate per merchant, from the stored scored table."""
+    out = run_folder(spark, "scored")
+    score_to_table(spark, base_dir, out)
+    return alert_rate_by_merchant(spark.read.parquet(out))
+
+
 def user_velocity_30min(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each user's payments in the 30 minutes up to and including each payment, with the high-velocity flag."""
     silver = silver_from_records(spark, base_dir)
     rows = silver.where(F.col("user_id").isNotNull() & F.col("timestamp_parsed").isNotNull())
     return add_user_velocity(rows).select(
@@ -44,6 +59,7 @@ def user_velocity_30min(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def first_match_fraud_score(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The simple first-match score: confirmed fraud, else a large amount, else crypto, else the base score."""
     return first_match_score(silver_from_records(spark, base_dir))
 
 
@@ -54,24 +70,25 @@ RESCORE_COLUMNS = ["transaction_id", "user_id", "timestamp_parsed", "fraud_score
 _ROW_IDENTITY = ["transaction_id", "loaded_at", "timestamp_parsed"]
 
 
-def rescore_missing(scored_table: DataFrame, silver: DataFrame) -> DataFrame:
-    """Silver rows with a user and a time that the scored table lacks, scored
-    with velocity over all of silver."""
-    scored_all = score_payments(silver, extra=["loaded_at"])
-    candidates = scored_all.where(F.col("user_id").isNotNull() & F.col("timestamp_parsed").isNotNull())
+def rescore_missing(scored_table: DataFrame, scored_history: DataFrame) -> DataFrame:
+    """Rows of ``scored_history`` (every silver payment scored with full-history
+    velocity) that have a user and a time but are absent from the scored table."""
+    candidates = scored_history.where(F.col("user_id").isNotNull() & F.col("timestamp_parsed").isNotNull())
     present = scored_table.select(*_ROW_IDENTITY).distinct()
     return candidates.join(present, on=_ROW_IDENTITY, how="left_anti")
 
 
 def rescore_missing_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fill the gaps a streaming scorer leaves (late loads): score the missed
-    rows and append them to the scored table.  A rerun appends nothing."""
+    rows with full-history velocity and append them to the scored table.
+    A rerun appends nothing."""
     out = run_folder(spark, "rescore")
     silver = silver_from_records(spark, base_dir, keep=["loaded_at"])
+    write_table(score_payments(silver, extra=["loaded_at"]), f"{out}/history")
+    history = spark.read.parquet(f"{out}/history")
     reach = F.col("timestamp_parsed") + F.make_interval(hours=F.lit(STREAM_REACH_HOURS))
-    stream_scored = score_payments(silver, extra=["loaded_at"]).where(F.col("loaded_at") <= reach)
-    write_table(stream_scored, f"{out}/scored", partition_by=["risk_level"])
-    missed = rescore_missing(spark.read.parquet(f"{out}/scored"), silver)
+    write_table(history.where(F.col("loaded_at") <= reach), f"{out}/scored", partition_by=["risk_level"])
+    missed = rescore_missing(spark.read.parquet(f"{out}/scored"), history)
     write_table(missed, f"{out}/missed")
     missed = spark.read.parquet(f"{out}/missed")
     write_table(missed.select(*SCORED_COLUMNS, "loaded_at"), f"{out}/scored",

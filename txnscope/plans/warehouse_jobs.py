@@ -59,6 +59,7 @@ UNIQUENESS_CHECKS = [
 
 
 def table_uniqueness_test(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Key uniqueness and non-null keys of each source table, with violation counts."""
     prepare(spark)
     checks = [uniqueness_check(name, read_table(spark, base_dir, table), keys) for name, table, keys in UNIQUENESS_CHECKS]
     return reduce(DataFrame.unionByName, checks)
@@ -72,6 +73,7 @@ RELATIONSHIP_CHECKS = [
 
 
 def table_relationship_test(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Child rows whose key is missing from the parent table, with orphan counts."""
     prepare(spark)
     checks = [
         relationship_check(name, read_table(spark, base_dir, child), ck, read_table(spark, base_dir, parent), pk)
