@@ -28,14 +28,19 @@ def stream_table(
     path: str,
     schema: T.StructType,
     max_files_per_trigger: int | None = None,
+    ignore_missing_files: bool = False,
 ) -> DataFrame:
     """Read a Parquet table as a stream of newly arriving files.
 
     ``path`` is either a folder that receives new files, or one Parquet
     file; in the latter case the stream watches the file's folder and takes
     only that file name.  The schema is always declared, never inferred.
+    With ``ignore_missing_files`` a file removed after it was listed is
+    skipped instead of failing the stream.
     """
     reader = spark.readStream.schema(schema)
+    if ignore_missing_files:
+        reader = reader.option("ignoreMissingFiles", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if _is_directory(spark, path):
