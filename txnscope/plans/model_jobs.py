@@ -32,15 +32,13 @@ def split_rows(spark: SparkSession, base_dir: str, folder: str | None = None) ->
     written once to the run folder so every later fit reads the same table."""
     prepare(spark)
     folder = folder or run_folder(spark, "split")
-    rows = training_rows(read_table(spark, base_dir, "feature_rows"))
-    split = label_double(stratified_split(rows))
-    write_table(split, f"{folder}/split_stage")
-    staged = spark.read.parquet(f"{folder}/split_stage")
+    raw = read_table(spark, base_dir, "feature_rows")
     # Iterative fits run one Spark job per tree level or boosting round, so the
-    # training table is laid out in partitions sized by rows: one for small
-    # tables, many for large ones.
-    partitions = max(1, -(-staged.count() // TRAINING_ROWS_PER_PARTITION))
-    write_table(staged.repartition(partitions), f"{folder}/split")
+    # training table is laid out in partitions sized by rows (the input's row
+    # count bounds it): one for small tables, many for large ones.
+    partitions = max(1, -(-raw.count() // TRAINING_ROWS_PER_PARTITION))
+    split = label_double(stratified_split(training_rows(raw)))
+    write_table(split.repartition(partitions), f"{folder}/split")
     return spark.read.parquet(f"{folder}/split")
 
 
