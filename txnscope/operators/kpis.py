@@ -8,7 +8,8 @@ serves batch tables and streams; only the distinct-count method differs:
   counts into one expanded aggregation, shuffled on the distinct values, so a
   hot window is spread across tasks);
 * ``"set"``    - ``size(collect_set(x))``, exact and accepted by streaming
-  aggregation; state grows with the number of distinct values per group;
+  aggregation; state grows with the number of distinct values per group
+  (streams default to the two-step form in ``txnscope.streaming.staged_distinct``);
 * ``"approx"`` - ``approx_count_distinct`` (HyperLogLog++), small fixed state
   per group for very large streams.
 """
@@ -81,7 +82,16 @@ def _count_if(predicate: Callable[[], Column]) -> Measure:
 
 
 def _distinct(col: str) -> Measure:
-    return lambda method: distinct_count(col, method)
+    def measure(method: str) -> Column:
+        return distinct_count(col, method)
+
+    measure.distinct_column = col
+    return measure
+
+
+def distinct_column(measure: Measure) -> str | None:
+    """The input column of a distinct-count measure (None for other measures)."""
+    return getattr(measure, "distinct_column", None)
 
 
 def _is_true(col: str) -> Callable[[], Column]:
