@@ -60,3 +60,28 @@ def test_confidence_and_sentences(spark):
     assert got[1][0] == "MODERATE" and got[2][0] == "HIGH"
     assert "Amount of $10000000.0 " in got[2][1] and got[2][1].endswith("71.0% fraud probability.")
     assert got[3][1] is None
+
+
+def test_caller_supplied_encoder_runs_in_batches(spark):
+    from txnscope.operators.embedding import encode_texts
+
+    def _length_encoder():
+        # A stand-in encoder for the test: text length and vowel count as a 2-d vector.
+        import numpy
+
+        def encode(texts):
+            return numpy.array([[len(t), sum(ch in "aeiou" for ch in t)] for t in texts], dtype=numpy.float32)
+
+        return encode
+
+    df = spark.createDataFrame([(1, "fraud prediction"), (2, None), (3, "shop")], "id int, text string")
+    got = {r.id: r.vec for r in encode_texts(df, "text", out_col="vec", encoder=_length_encoder).collect()}
+    assert got[1] == [16.0, 6.0] and got[2] is None and got[3] == [4.0, 1.0]
+
+
+def test_default_encoder_gives_unit_vectors(spark):
+    from txnscope.operators.embedding import encode_texts
+
+    df = spark.createDataFrame([(1, "Fraud prediction amount 12.5"), (2, "")], "id int, text string")
+    got = {r.id: r.vec for r in encode_texts(df, "text", out_col="vec", dim=16).collect()}
+    assert len(got[1]) == 16 and abs(sum(v * v for v in got[1]) - 1.0) < 1e-5

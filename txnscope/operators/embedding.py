@@ -36,7 +36,10 @@ def encode_texts(
     if encoder is not None:
         udf = predict_batch_udf(encoder, return_type=T.ArrayType(T.FloatType()), batch_size=batch_size,
                                 input_tensor_shapes=None)
-        return df.withColumn(out_col, F.when(F.col(text_col).isNotNull(), udf(F.col(text_col))))
+        # The batch UDF sees every row; null texts are encoded as empty text
+        # and their vectors dropped afterwards.
+        encoded = udf(F.coalesce(F.col(text_col), F.lit("")))
+        return df.withColumn(out_col, F.when(F.col(text_col).isNotNull(), encoded))
     tokens, counts, unit = f"_{out_col}_tok", f"_{out_col}_tf", f"_{out_col}_unit"
     model = Pipeline(
         stages=[
