@@ -31,3 +31,11 @@ def test_alert_feed_prunes_risk_partitions(spark, small_dir):
 
     plan = _plan(fraud_alert_feed(spark, small_dir))
     assert "PartitionFilters" in plan and "risk_level" in plan.split("PartitionFilters")[1].split("]")[0]
+
+
+def test_retrieval_has_no_pair_join_and_no_shuffle(spark, small_dir):
+    from txnscope.plans.retrieval_jobs import explain_fraud_predictions
+
+    plan = _plan(explain_fraud_predictions(spark, small_dir))
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+    assert "Exchange" not in plan and "MapInPandas" in plan

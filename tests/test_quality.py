@@ -33,3 +33,19 @@ def test_freshness(spark):
     empty = t.where("false")
     r = freshness_check("t.ts", empty, "ts", as_of, 24).first()
     assert r.latest is None and r.passed is False
+
+
+def test_layer_audit_reports_a_missing_table(spark, tmp_path):
+    from txnscope.operators.quality import audit_layer
+
+    r = audit_layer(spark, "gold", str(tmp_path / "absent"), "window_end").first()
+    assert (r.layer, r.exists, r.row_count, r.file_count, r.latest_event_time) == ("gold", False, 0, 0, None)
+
+
+def test_layer_audit_counts_rows_and_files(spark, tmp_path):
+    from txnscope.operators.quality import audit_layer
+
+    path = str(tmp_path / "t")
+    spark.range(0, 10).selectExpr("id", "timestamp_seconds(id) AS t").repartition(3).write.parquet(path)
+    r = audit_layer(spark, "silver", path, "t").first()
+    assert r.exists and r.row_count == 10 and r.file_count == 3
