@@ -153,9 +153,10 @@ def top_k_rows(top: DataFrame, key: str = "request_id") -> DataFrame:
 
 
 def confidence(scores: Column, divisor: float = CONFIDENCE_DIVISOR) -> Column:
-    """min(mean of the retrieved scores / divisor, 1.0); no lower bound."""
+    """min(mean of the retrieved scores / divisor, 1.0); no lower bound; null
+    when nothing was retrieved."""
     total = F.aggregate(scores, F.lit(0.0), lambda acc, x: acc + x)
-    return F.least(total / F.size(scores) / F.lit(divisor), F.lit(1.0))
+    return F.when(F.size(scores) > 0, F.least(total / F.size(scores) / F.lit(divisor), F.lit(1.0)))
 
 
 # Lead sentence by fraud probability: (probability above, text), checked in
