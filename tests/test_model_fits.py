@@ -61,3 +61,25 @@ def test_searches_run_on_a_small_grid(spark, small_dir, monkeypatch):
     tuned = model_jobs.tune_and_select_models(spark, small_dir).collect()
     assert {r.model_name for r in tuned} == {"random_forest", "gradient_boosting"}
     assert sum(r.is_best for r in tuned) == 1
+
+
+def test_stream_scoring_equals_batch_scoring(spark, small_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from txnscope.plans.model_jobs import complete_feature_rows, score_with_saved, train_and_select
+    from txnscope.schemas import FEATURE_COLUMNS, FEATURE_ROW_SCHEMA, LABEL_COLUMN
+    from txnscope.sources.tables import read_table, stream_table
+    from txnscope.streaming.runner import finish, start_table_sink
+
+    _, model_path, _ = train_and_select(spark, small_dir, str(tmp_path / "models"))
+    batch = score_with_saved(model_path, complete_feature_rows(spark, small_dir).drop(LABEL_COLUMN))
+    # Deliver the rows in three files, one per micro-batch.
+    rows = read_table(spark, small_dir, "feature_rows").withColumn("_f", F.abs(F.hash("row_id")) % 3)
+    for i in range(3):
+        rows.where(F.col("_f") == i).drop("_f").coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+    stream = stream_table(spark, str(tmp_path / "in"), FEATURE_ROW_SCHEMA, max_files_per_trigger=1)
+    scored = score_with_saved(model_path, stream.dropna(subset=FEATURE_COLUMNS).drop(LABEL_COLUMN))
+    finish(start_table_sink(scored, str(tmp_path / "out"), str(tmp_path / "ck")))
+    streamed = spark.read.parquet(str(tmp_path / "out")).select("row_id", "probability", "prediction")
+    assert streamed.count() == batch.count()
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
