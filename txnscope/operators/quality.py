@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from txnscope.sources.tables import path_exists
+
 
 def freshness_check(name: str, table: DataFrame, column: str, as_of: Column, max_age_hours: float) -> DataFrame:
     """One row: the latest value of ``column``, its age at ``as_of`` in hours and the verdict."""
@@ -96,12 +98,9 @@ AUDIT_SCHEMA = T.StructType(
 def audit_layer(spark: SparkSession, layer: str, path: str, time_column: str) -> DataFrame:
     """Rows, data files holding rows and the latest event time of a stored table.
     A table that does not exist reports ``exists = false`` and zero rows."""
-    try:
-        table = spark.read.parquet(path)
-    except Exception as err:  # an absent table is a finding, not a failure
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
+    if not path_exists(spark, path):
         return spark.createDataFrame([(layer, False, 0, 0, None)], AUDIT_SCHEMA)
+    table = spark.read.parquet(path)
     return table.agg(
         F.lit(layer).alias("layer"),
         F.lit(True).alias("exists"),
