@@ -10,8 +10,9 @@ serves batch tables and streams; only the distinct-count method differs:
 * ``"set"``    - ``size(collect_set(x))``, exact and accepted by streaming
   aggregation; state grows with the number of distinct values per group
   (streams default to the two-step form in ``txnscope.streaming.staged_distinct``);
-* ``"approx"`` - ``approx_count_distinct`` (HyperLogLog++), small fixed state
-  per group for very large streams.
+* ``"approx"`` - an HLL sketch (``hll_sketch_agg``, Apache DataSketches): small,
+  bounded state per group for very large inputs; it keeps exact lists while a
+  group's distinct values are few, so small counts are exact.
 """
 
 from __future__ import annotations
@@ -22,9 +23,9 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the approximate distinct counts.  Well
-# inside a 5% error budget, at about 1.6 KB of sketch per group.
-APPROX_DISTINCT_RSD = 0.025
+# Sketch size (log2 of the register count) of the approximate distinct
+# counts: about 1.6% relative standard error and at most a few KB per group.
+APPROX_SKETCH_LG_K = 12
 
 
 def distinct_count(col: str, method: str) -> Column:
@@ -33,7 +34,7 @@ def distinct_count(col: str, method: str) -> Column:
     if method == "set":
         return F.size(F.collect_set(F.col(col))).cast("bigint")
     if method == "approx":
-        return F.approx_count_distinct(F.col(col), APPROX_DISTINCT_RSD)
+        return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), APPROX_SKETCH_LG_K))
     raise ValueError(f"unknown distinct-count method: {method}")
 
 

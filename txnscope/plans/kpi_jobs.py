@@ -45,7 +45,7 @@ PLATFORM_APPROX_COLUMNS = [
 
 
 def gold_kpis_approx_distinct(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Gold KPIs with HyperLogLog++ distinct users and devices, for inputs too large for exact distinct state."""
+    """Gold KPIs with HLL-sketch distinct users and devices, for inputs too large for exact distinct state."""
     return windowed_kpis(silver_from_records(spark, base_dir), GOLD, distinct="approx", columns=GOLD_APPROX_COLUMNS)
 
 
