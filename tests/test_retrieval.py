@@ -85,3 +85,16 @@ def test_default_encoder_gives_unit_vectors(spark):
     df = spark.createDataFrame([(1, "Fraud prediction amount 12.5"), (2, "")], "id int, text string")
     got = {r.id: r.vec for r in encode_texts(df, "text", out_col="vec", dim=16).collect()}
     assert len(got[1]) == 16 and abs(sum(v * v for v in got[1]) - 1.0) < 1e-5
+
+
+def test_number_text_matches_shortest_round_trip(spark):
+    from txnscope.functions.text import percent_one_decimal, plain_decimal_text
+
+    values = [25.0, 1500.0, 12.34, 1e7, 0.0001, -1e-05, 24691.55, 9999999.99, 8.646423821618422e17, 1e22]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = [r[0] for r in df.select(plain_decimal_text(F.col("x"))).collect()]
+    assert got[:8] == ["25.0", "1500.0", "12.34", "10000000.0", "0.0001", "-0.00001", "24691.55", "9999999.99"]
+    assert got[8] == "864642382161842200.0" and got[9] == "10000000000000000000000.0"
+    # Absurd probabilities still format instead of failing the query.
+    huge = spark.createDataFrame([(1e20,), (0.4265,), (None,)], "p double").select(percent_one_decimal(F.col("p")))
+    assert [r[0] for r in huge.collect()] == ["10000000000000000000000.0%", "42.6%", None]

@@ -5,7 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SCIENTIFIC = r"^(-?)(\d)\.(\d+)E(-?\d+)$"
+_SCIENTIFIC = r"^(-?)(\d)(?:\.(\d+))?E(-?\d+)$"
+# Java's shortest-digit rendering is exact below 17 significant digits; with
+# 17 or more it may carry digits that are not needed to read the value back.
+_MAX_TRUSTED_DIGITS = 16
+
+
+def shortest_text(value: Column) -> Column:
+    """The double as text with the fewest significant digits that read back
+    as the same double (Java style, e.g. ``8.646423821618422E17``)."""
+    text = value.cast("string")
+    mantissa = F.regexp_replace(F.regexp_extract(text, r"^-?([0-9.]+)", 1), r"[.]", "")
+    digits = F.length(F.regexp_replace(mantissa, r"^0+", ""))
+    candidates = F.array(*[F.format_string(f"%.{p - 1}e", value) for p in range(1, 18)])
+    shortest = F.filter(candidates, lambda c: c.cast("double") == value)[0]
+    java_style = F.regexp_replace(F.regexp_replace(shortest, r"e\+?", "E"), r"E(-?)0+(\d)", "E$1$2")
+    return F.when(digits > _MAX_TRUSTED_DIGITS, java_style).otherwise(text)
 
 
 def plain_decimal_text(value: Column) -> Column:
@@ -15,7 +30,7 @@ def plain_decimal_text(value: Column) -> Column:
     Spark renders doubles like Java (``1.0E7``); this rewrites the exponent
     form into positional digits with built-in string functions.
     """
-    text = value.cast("string")
+    text = shortest_text(value)
     sign = F.regexp_extract(text, _SCIENTIFIC, 1)
     lead = F.regexp_extract(text, _SCIENTIFIC, 2)
     frac = F.regexp_extract(text, _SCIENTIFIC, 3)
@@ -57,9 +72,16 @@ def round_tenths_exact(x: Column) -> Column:
     return n0 + F.when(up, 1).otherwise(0)
 
 
+# Above this magnitude tenths no longer fit the exact integer rounding, and
+# doubles have no fractional digits left to round anyway.
+_EXACT_TENTHS_BELOW = 1e15
+
+
 def percent_one_decimal(fraction: Column) -> Column:
     """0.85 -> '85.0%': the fraction times 100 with one correctly rounded decimal."""
-    x = fraction * 100.0
+    raw = fraction * 100.0
+    in_range = F.abs(raw) < F.lit(_EXACT_TENTHS_BELOW)
+    x = F.when(in_range, raw).otherwise(F.lit(0.0))
     tenths = round_tenths_exact(x)
     magnitude = F.abs(tenths)
     negative = (tenths < 0) | ((tenths == 0) & (x < 0))
@@ -70,4 +92,8 @@ def percent_one_decimal(fraction: Column) -> Column:
         F.pmod(magnitude, F.lit(10)).cast("string"),
         F.lit("%"),
     )
-    return F.when(fraction.isNotNull() & ~F.isnan(fraction), text)
+    return (
+        F.when(fraction.isNull() | F.isnan(fraction), F.lit(None).cast("string"))
+        .when(in_range, text)
+        .otherwise(F.format_string("%.1f%%", raw))
+    )
