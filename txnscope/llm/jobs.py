@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from txnscope.llm import (
     decontamination,
+    language_model,
     licenses,
     near_duplicates,
     packing,
     pii,
+    quality_model,
     quality_rules,
     token_counts,
     url_rules,
@@ -58,6 +60,11 @@ def find_benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return decontamination.benchmark_passages(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
 
 
+def score_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language-model score of every document, from a model that a seventh of them is kept from."""
+    return language_model.score_with_held_out(read_table(spark, sf_dir, "documents"))
+
+
 def pack_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each tokenized document stands in the training sequences."""
     return packed(read_table(spark, sf_dir, "documents"))
@@ -69,6 +76,11 @@ def packed(docs: DataFrame) -> DataFrame:
     return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def rate_document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality score of every document, learned from labels."""
+    return quality_model.rate_quality(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+
+
 def find_license_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every known licence text in the documents."""
     return licenses.find_licenses(read_table(spark, sf_dir, "documents"), licenses.known_licenses(spark))

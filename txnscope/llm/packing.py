@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import functools
 import os
+import re
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from itertools import islice
@@ -32,7 +34,18 @@ PIECES_PER_BUCKET = 20_000
 Pattern = tuple[tuple[int, int], ...]  # (length, how many of it) of one sequence
 
 
-PUNCTUATION = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+# Latin letters that are one composed character each; nothing about them depends
+# on what stands beside them.
+LATIN_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-į]+")
+PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+
+
+def _byte_characters() -> dict[int, int]:
+    """The visible character that stands for each byte in byte-level vocabularies:
+    itself if visible, else the next one from 256 on."""
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in visible]
+    return {b: 256 + i for i, b in enumerate(others)}
 
 
 class WordIds(dict):
@@ -51,26 +64,36 @@ class WordIds(dict):
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core
         self.tokenizer = Tokenizer.from_file(path)
+        self.byte_characters = _byte_characters()
 
     def _encode(self, words: set[bytes]) -> None:
         rest = iter(words)
         while part := list(islice(rest, 10_000)):
             coded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in part], add_special_tokens=False)
-            self.update((word, np.array(c.ids, "<u4").tobytes()) for word, c in zip(part, coded))
+            self.update((word, array("I", c.ids).tobytes()) for word, c in zip(part, coded))
+
+    def _encode_letters(self, letters: bytes) -> bytes:
+        """Ids of lower-case letters, which need no normalising and no splitting."""
+        tokens = self.tokenizer.model.tokenize(letters.decode("latin-1").translate(self.byte_characters))
+        return array("I", [token.id for token in tokens]).tobytes()
 
     def learn(self, texts: list[list[bytes]]) -> None:
         if len(self) > self.MOST_WORDS:
             self.clear()
-        new, simple = set().union(*texts) - self.keys(), []
+        new = set().union(*texts) - self.keys()
+        latin = []
         for word in new:
             letters = word.rstrip(PUNCTUATION)
-            if letters.isalpha() and letters.isascii():
-                simple.append((word, letters.lower(), word[len(letters):]))
-        new.difference_update([word for word, _, _ in simple])
-        new.update(letters for _, letters, _ in simple)
-        new.update(marks for _, _, marks in simple)
+            text = letters.decode("utf-8", "replace")
+            if LATIN_LETTERS.fullmatch(text):
+                latin.append((word, text.lower().encode(), word[len(letters):]))
+        new.difference_update([word for word, _, _ in latin])
+        new.update(marks for _, _, marks in latin)
         self._encode(new - self.keys())
-        self.update((word, self[letters] + self[marks]) for word, letters, marks in simple)
+        for word, letters, marks in latin:
+            if letters not in self:
+                self[letters] = self._encode_letters(letters)
+            self[word] = self[letters] + self[marks]
 
 
 @functools.lru_cache(maxsize=2)
