@@ -89,7 +89,9 @@ def fingerprint_links(fingerprints: DataFrame, most_bits: int = MOST_BITS) -> Da
     value = F.col(fingerprints.columns[0])
     entries = F.array(*[F.struct(F.lit(i).alias("positions"), value.bitwiseAND(F.lit(mask)).alias("bytes"))
                         for i, mask in enumerate(_masks(most_bits))])
-    postings = (fingerprints.select(value.alias("value"), F.explode(entries).alias("entry"))
+    # Fingerprints are small beside their postings: spread them before they multiply.
+    spread = fingerprints.repartition(int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    postings = (spread.select(value.alias("value"), F.explode(entries).alias("entry"))
                 .groupBy("entry").agg(F.collect_list("value").alias("members")).where("size(members) > 1"))
 
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
