@@ -16,7 +16,6 @@ import re
 from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -49,14 +48,15 @@ def _byte_characters() -> dict[int, int]:
 
 
 class WordIds(dict):
-    """Token ids of words as little-endian 32-bit numbers.
+    """Token ids of words as little-endian 32-bit numbers, encoded when first looked up.
 
     For tokenizers that fold case, drop white space and part letters from
     punctuation: words can then be encoded apart, and the ids of ``Word.`` are
     those of ``word`` and of ``.``.
     """
 
-    MOST_WORDS = 1_000_000
+    MOST_WORDS = 600_000
+    MOST_LETTERS = 900_000
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -65,35 +65,35 @@ class WordIds(dict):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core
         self.tokenizer = Tokenizer.from_file(path)
         self.byte_characters = _byte_characters()
+        self.letters: dict[str, bytes] = {}
 
-    def _encode(self, words: set[bytes]) -> None:
-        rest = iter(words)
-        while part := list(islice(rest, 10_000)):
-            coded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in part], add_special_tokens=False)
-            self.update((word, array("I", c.ids).tobytes()) for word, c in zip(part, coded))
-
-    def _encode_letters(self, letters: bytes) -> bytes:
-        """Ids of lower-case letters, which need no normalising and no splitting."""
-        tokens = self.tokenizer.model.tokenize(letters.decode("latin-1").translate(self.byte_characters))
-        return array("I", [token.id for token in tokens]).tobytes()
-
-    def learn(self, texts: list[list[bytes]]) -> None:
+    def bound(self) -> None:
+        """Drops known words where they have become too many."""
         if len(self) > self.MOST_WORDS:
             self.clear()
-        new = set().union(*texts) - self.keys()
-        latin = []
-        for word in new:
-            letters = word.rstrip(PUNCTUATION)
-            text = letters.decode("utf-8", "replace")
-            if LATIN_LETTERS.fullmatch(text):
-                latin.append((word, text.lower().encode(), word[len(letters):]))
-        new.difference_update([word for word, _, _ in latin])
-        new.update(marks for _, _, marks in latin)
-        self._encode(new - self.keys())
-        for word, letters, marks in latin:
-            if letters not in self:
-                self[letters] = self._encode_letters(letters)
-            self[word] = self[letters] + self[marks]
+        if len(self.letters) > self.MOST_LETTERS:
+            self.letters.clear()
+
+    def _encode_letters(self, letters: str) -> bytes:
+        """Ids of lower-case letters, which need no normalising and no splitting."""
+        if not letters.isascii():
+            letters = letters.encode().decode("latin-1").translate(self.byte_characters)
+        return array("I", [token.id for token in self.tokenizer.model.tokenize(letters)]).tobytes()
+
+    def __missing__(self, word: bytes) -> bytes:
+        start = word.rstrip(PUNCTUATION)
+        text = start.decode("utf-8", "replace")
+        if LATIN_LETTERS.fullmatch(text):
+            letters = text.lower()
+            ids = self.letters.get(letters)
+            if ids is None:
+                ids = self.letters[letters] = self._encode_letters(letters)
+            if len(start) < len(word):
+                ids += self[word[len(start):]]
+        else:
+            ids = array("I", self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids).tobytes()
+        self[word] = ids
+        return ids
 
 
 @functools.lru_cache(maxsize=2)
@@ -116,9 +116,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, sequence_tokens: int = SE
     def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         known = _word_ids(tokenizer_path)
         for batch in batches:
-            texts = [text.split() for text in batch]
-            known.learn(texts)
-            coded = (b"".join(map(known.__getitem__, words)) + end for words in texts)
+            known.bound()
+            coded = (b"".join(map(known.__getitem__, text.split())) + end for text in batch)
             yield pd.Series([[ids[at:at + size] for at in range(0, len(ids), size)] for ids in coded])
 
     return (docs.select("doc_id", F.posexplode(pieces(utf8("text"))).alias("piece", "ids"))
