@@ -121,6 +121,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, keys: list[str] |
     if found is None:
         found = worded.where("false").select(*keys, F.lit(0).alias("n_words"), F.lit(0).alias("start_word"),
                                              F.lit("").alias("window"))
+    # The windows are few beside the documents: spread them for the work on each.
+    found = found.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     windows = with_simhash(found.withColumn("words", F.split("window", " "))).drop("words", "window").checkpoint()
     wanted = with_simhash(items).select(
         "item_id", "n_words", F.col("shingles").alias("item_shingles"),
