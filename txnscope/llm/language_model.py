@@ -29,6 +29,7 @@ BEFORE, SKIP, BOTH = 2048, 1024, 4096  # rows of each kind of feature
 BIAS = BEFORE + SKIP + BOTH
 BLOCK_ROWS = 256
 STEP_TOKENS = 4096
+FIRST_STEP_TOKENS = 128  # steps grow with what a shard has seen, so that small shards learn too
 RATE = 0.4
 # Counts of at most this many of the most frequent words go to every worker; the
 # other words are looked up by a join.
@@ -149,8 +150,11 @@ def _learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         more[:len(counts)] += counts
         counts = more
         rows, classes = words.features(numbers, starts), words.classes[numbers]
-        for at in range(0, len(rows), STEP_TOKENS):
-            learner.step(rows[at:at + STEP_TOKENS], classes[at:at + STEP_TOKENS])
+        at = 0
+        while at < len(rows):
+            size = int(min(STEP_TOKENS, max(FIRST_STEP_TOKENS, learner.met[BIAS] / 16)))
+            learner.step(rows[at:at + size], classes[at:at + size])
+            at += size
     yield counted()
     if len(counts):
         shard = TaskContext.get().partitionId()
