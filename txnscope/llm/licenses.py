@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnscope.llm.text import whole_text
+from txnscope.llm.text import broadcast_if_small, whole_text
 
 # Spellings that mean the same, in normal form; the second replaces the first.
 EQUIVALENT_SPELLINGS = {
@@ -40,13 +40,18 @@ STATEMENTS = (
 )
 
 
-def license_digest(text: Column) -> Column:
-    """SHA-256 of a licence text's normal form; null if nothing is left of it."""
-    lines = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}]*(copyright\s*(\(c\)|©|\d)|\(c\)|©|all rights reserved).*$", " ")
-    words = F.concat(F.lit(" "), F.trim(F.regexp_replace(lines, r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
+def normal_lines(text: Column) -> Column:
+    """Lower-case words parted by single blanks or line ends; copyright lines are left empty."""
+    lines = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\n]*+(?:copyright\s*(?:\(c\)|©|\d)|\(c\)|©|all rights reserved).*$", "")
+    return F.regexp_replace(lines, r"[^\p{L}\p{N}\n]++", " ")
+
+
+def license_digest(lines: Column) -> Column:
+    """SHA-256 of normal lines, wherever they are broken, in the usual spelling."""
+    words = F.concat(F.lit(" "), F.trim(F.regexp_replace(lines, r" *+\n[ \n]*+", " ")), F.lit(" "))
     for spelling, usual in EQUIVALENT_SPELLINGS.items():
         words = F.replace(words, F.lit(f" {spelling} "), F.lit(f" {usual} "))
-    return F.when(words != "  ", F.sha2(words, 256))
+    return F.sha2(words, 256)
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
@@ -64,8 +69,9 @@ def find_licenses(docs: DataFrame, licenses: DataFrame) -> DataFrame:
     unit.  ``licenses`` has ``license`` and ``text``.  Null and empty texts match
     nothing; repeated rows are each reported.  Reads ``doc_id`` and ``text``.
     """
-    known = (licenses.where("license is not null").groupBy(license_digest(F.col("text")).alias("digest"))
-             .agg(F.min("license").alias("license")).where("digest is not null"))
+    lines = normal_lines(F.col("text"))
+    known = (licenses.where("license is not null").where(F.trim(F.replace(lines, F.lit("\n"), F.lit(""))) != "")
+             .groupBy(license_digest(lines).alias("digest")).agg(F.min("license").alias("license")))
 
     def units(name: str, separator: str) -> Column:
         parts = F.split("text", separator)
@@ -73,9 +79,9 @@ def find_licenses(docs: DataFrame, licenses: DataFrame) -> DataFrame:
             parts, lambda part, i: F.struct(F.lit(name).alias("unit"), i.alias("position"), part.alias("part"))))
 
     whole = F.array(F.struct(F.lit("text").alias("unit"), F.lit(0).alias("position"), F.col("text").alias("part")))
-    paragraphs = F.filter(units("paragraph", r"\n[ \t\r]*\n\s*"), lambda u: u["part"].contains("\n"))
+    paragraphs = F.filter(units("paragraph", r"\n *\n[ \n]*"), lambda u: u["part"].contains("\n"))
     none = F.slice(whole, 1, 0)
     every = F.concat(whole, F.coalesce(paragraphs, none), F.coalesce(units("line", "\n"), none))
-    return (docs.select("doc_id", whole_text("text").alias("text")).select("doc_id", F.inline(every))
+    return (docs.select("doc_id", normal_lines(whole_text("text")).alias("text")).select("doc_id", F.inline(every))
             .withColumn("digest", license_digest(F.col("part")))
-            .join(known, "digest").select("doc_id", "unit", "position", "license"))
+            .join(broadcast_if_small(known), "digest").select("doc_id", "unit", "position", "license"))
