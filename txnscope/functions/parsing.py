@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from txnscope.schemas import PAYMENT_COLUMNS, PAYMENT_SCHEMA
 
@@ -39,7 +40,7 @@ def country_of(location: Column) -> Column:
 
 def is_json_object(text: Column) -> Column:
     """True when the text is one JSON object (an empty object counts)."""
-    return F.json_object_keys(text).isNotNull()
+    return decode_payment(text).isNotNull()
 
 
 def decode_payment(text: Column) -> Column:
@@ -49,7 +50,10 @@ def decode_payment(text: Column) -> Column:
     its own; text that is not one JSON object gives a null struct, so all
     nine fields read as null.  Unknown fields are ignored.
     """
-    return F.when(is_json_object(text), F.from_json(text, PAYMENT_SCHEMA))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    # Inside brackets, text after the object is a second element or an error.
+    records = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(PAYMENT_SCHEMA), strict)
+    return F.when(F.size(records) == 1, F.get(records, F.lit(0)))
 
 
 def payment_fields(struct_col: str) -> list[Column]:

@@ -34,7 +34,8 @@ def distinct_count(col: str, method: str) -> Column:
     if method == "set":
         return F.size(F.collect_set(F.col(col))).cast("bigint")
     if method == "approx":
-        return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), APPROX_SKETCH_LG_K))
+        marked = F.concat(F.lit("="), F.col(col))  # a sketch skips empty text
+        return F.hll_sketch_estimate(F.hll_sketch_agg(marked, APPROX_SKETCH_LG_K))
     raise ValueError(f"unknown distinct-count method: {method}")
 
 

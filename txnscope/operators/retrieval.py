@@ -77,9 +77,15 @@ def _scorer(kb, query_col: str, carry: list[str], k: int):
     return score
 
 
+def _of_length(vector: str, dim: int) -> Column:
+    """The vector; the job fails with a clear error if it has another length than ``dim``."""
+    wrong = F.format_string(f"{vector} has %s values instead of {dim}", F.size(vector))
+    return F.when(F.size(vector) == dim, F.col(vector)).otherwise(F.raise_error(wrong)).alias(vector)
+
+
 def _knowledge_base(passages: DataFrame, dim: int) -> DataFrame:
-    return passages.where(F.col("embedding").isNotNull() & (F.size("embedding") == dim)).select(
-        F.col("passage_id").cast("long").alias("passage_id"), "text", "embedding"
+    return passages.where(F.col("embedding").isNotNull()).select(
+        F.col("passage_id").cast("long").alias("passage_id"), "text", _of_length("embedding", dim)
     )
 
 
@@ -101,7 +107,8 @@ def retrieve_top_k(
 ) -> DataFrame:
     """One row per request with a query vector: the carried columns plus the
     ids, texts and scores of its top-k passages, best first (ties by the
-    smaller passage id).  Copies of a passage are separate passages."""
+    smaller passage id).  Copies of a passage are separate passages.  All
+    vectors must have one length; null ones are left out."""
     spark = requests.sparkSession
     carry = list(carry or ["request_id"])
     if dim is None:
@@ -109,7 +116,7 @@ def retrieve_top_k(
         dim = first[0] if first else 0
     kb = _knowledge_base(passages, dim)
     n_passages = kb.count()
-    todo = requests.where(F.col(query_col).isNotNull() & (F.size(query_col) == dim)).select(*carry, query_col)
+    todo = requests.where(F.col(query_col).isNotNull() & F.lit(dim > 0)).select(*carry, _of_length(query_col, dim))
     schema = T.StructType([todo.schema[c] for c in carry] + TOP_FIELDS)
     n_chunks = max(1, -(-n_passages * dim // BROADCAST_MAX_VALUES))
     if n_chunks == 1:

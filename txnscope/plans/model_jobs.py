@@ -175,7 +175,7 @@ def model_save_reload(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = run_folder(spark, "models")
     _, model_path, in_memory = train_and_select(spark, base_dir, folder)
     fresh = spark.newSession()
-    reloaded = PipelineModel.load(model_path)
+    reloaded = PipelineModel.read().session(fresh).load(model_path)
     a = C.predictions(in_memory, spark.read.parquet(f"{folder}/split").where("split = 'test'"), ["row_id"])
     b = C.predictions(reloaded, fresh.read.parquet(f"{folder}/split").where("split = 'test'"), ["row_id"])
     return a.select("row_id", "probability").join(

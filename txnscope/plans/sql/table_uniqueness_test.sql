@@ -2,7 +2,7 @@ WITH per_key AS (
   SELECT 'txn_records.transaction_id' AS check_name, transaction_id IS NULL AS has_null, count(*) AS n
   FROM txn_records GROUP BY transaction_id
   UNION ALL
-  SELECT 'payment_messages.(topic, partition, offset)', topic IS NULL OR "partition" IS NULL OR "offset" IS NULL, count(*)
+  SELECT 'payment_messages (topic, partition, offset)', topic IS NULL OR "partition" IS NULL OR "offset" IS NULL, count(*)
   FROM payment_messages GROUP BY topic, "partition", "offset"
   UNION ALL
   SELECT 'feature_rows.row_id', row_id IS NULL, count(*) FROM feature_rows GROUP BY row_id

@@ -51,7 +51,7 @@ def table_freshness_test(spark: SparkSession, base_dir: str, as_of: Column | Non
 # (check name, table, key columns)
 UNIQUENESS_CHECKS = [
     ("txn_records.transaction_id", "txn_records", ["transaction_id"]),
-    ("payment_messages.(topic, partition, offset)", "payment_messages", ["topic", "partition", "offset"]),
+    ("payment_messages (topic, partition, offset)", "payment_messages", ["topic", "partition", "offset"]),
     ("feature_rows.row_id", "feature_rows", ["row_id"]),
     ("score_requests.request_id", "score_requests", ["request_id"]),
     ("kb_passages.passage_id", "kb_passages", ["passage_id"]),
