@@ -13,8 +13,9 @@ from pyspark.sql import types as T
 from txnscope.models import classifiers as C
 from txnscope.models.features import fit_population_scaling, label_double, scaled_name, training_rows
 from txnscope.operators.evaluation import binary_metrics, class_report, rank_by_f1, release_gate
+from txnscope.operators.payment_features import payment_features
 from txnscope.operators.splits import seeded_order, stratified_split
-from txnscope.plans.common import prepare, write_table
+from txnscope.plans.common import prepare, silver_from_records, write_table
 from txnscope.plans.risk_jobs import score_to_table
 from txnscope.schemas import FEATURE_COLUMNS, FEATURE_ROW_SCHEMA, LABEL_COLUMN
 from txnscope.session import run_folder
@@ -59,6 +60,14 @@ def standardize_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return scaler.transform(rows).select("row_id", "split", *[scaled_name(f) for f in FEATURE_COLUMNS])
 
 
+def payment_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the classifiers' features of every labelled payment, each as known when the payment was made, and read them back."""
+    out = run_folder(spark, "payment-features")
+    features = payment_features(silver_from_records(spark, base_dir))
+    write_table(features, out)
+    return spark.read.parquet(out).select(*features.columns)
+
+
 # ---------------------------------------------------------------- fits
 
 
@@ -152,17 +161,20 @@ def score_with_saved(model_path: str, rows: DataFrame) -> DataFrame:
     return C.predictions(PipelineModel.load(model_path), rows, ["row_id"])
 
 
-def model_batch_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Score every complete feature row with the saved winning model."""
-    folder = run_folder(spark, "models")
-    _, model_path, _ = train_and_select(spark, base_dir, folder)
+def model_batch_scoring(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Score every complete feature row with the model saved at ``model_path``; without one, train and save the winner first."""
+    prepare(spark)
+    if model_path is None:
+        _, model_path, _ = train_and_select(spark, base_dir, run_folder(spark, "models"))
     return score_with_saved(model_path, complete_feature_rows(spark, base_dir).drop(LABEL_COLUMN))
 
 
-def model_stream_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Feature rows read as a stream, scored by the saved model, appended to a table."""
+def model_stream_scoring(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Feature rows read as a stream, scored by the model saved at ``model_path`` (without one, by a newly trained winner), appended to a table."""
+    prepare(spark)
     folder = run_folder(spark, "models")
-    _, model_path, _ = train_and_select(spark, base_dir, folder)
+    if model_path is None:
+        _, model_path, _ = train_and_select(spark, base_dir, folder)
     stream = stream_table(spark, table_path(base_dir, "feature_rows"), FEATURE_ROW_SCHEMA)
     scored = score_with_saved(model_path, stream.dropna(subset=FEATURE_COLUMNS).drop(LABEL_COLUMN))
     finish(start_table_sink(scored, f"{folder}/predictions", f"{folder}/_checkpoints/predictions"))

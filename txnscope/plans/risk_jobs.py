@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnscope.operators import devices
 from txnscope.operators.risk import (
     SCORED_COLUMNS,
     alert_feed,
@@ -58,6 +59,11 @@ def user_velocity_30min(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def multi_device_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users who pay from more than three devices within a rolling hour, and how many of their payments do."""
+    return devices.multi_device_users(silver_from_records(spark, base_dir))
+
+
 def first_match_fraud_score(spark: SparkSession, base_dir: str) -> DataFrame:
     """The simple first-match score: confirmed fraud, else a large amount, else crypto, else the base score."""
     return first_match_score(silver_from_records(spark, base_dir))
