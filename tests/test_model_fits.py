@@ -83,3 +83,16 @@ def test_stream_scoring_equals_batch_scoring(spark, small_dir, tmp_path):
     streamed = spark.read.parquet(str(tmp_path / "out")).select("row_id", "probability", "prediction")
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_scoring_with_a_given_model_trains_none(spark, small_dir, tmp_path, monkeypatch):
+    from txnscope.models import classifiers
+    from txnscope.plans import model_jobs
+
+    rows = model_jobs.split_rows(spark, small_dir).where("split = 'train'")
+    saved = str(tmp_path / "model")
+    classifiers.pipeline(classifiers.logistic(rows.count())).fit(rows).write().save(saved)
+    monkeypatch.setattr(model_jobs, "train_and_select", lambda *_: pytest.fail("trained a model"))
+    batch = model_jobs.model_batch_scoring(spark, small_dir, saved)
+    assert batch.count() == model_jobs.complete_feature_rows(spark, small_dir).count()
+    assert model_jobs.model_stream_scoring(spark, small_dir, saved).exceptAll(batch).isEmpty()
