@@ -1,7 +1,25 @@
 import random
 
+import numpy as np
+
 from txnscope.llm.components import connected_components
-from txnscope.llm.near_duplicates import fingerprint_links, keep_one_of_each_group, near_duplicate_groups, simhash
+from txnscope.llm.near_duplicates import (
+    fingerprint_links,
+    keep_one_of_each_group,
+    links_within,
+    near_duplicate_groups,
+    simhash,
+)
+
+
+def bits_apart(a, b):
+    return ((a ^ b) & (1 << 64) - 1).bit_count()
+
+
+def flipped(value, bits):
+    """The signed number whose 64 bits differ from the value's in ``bits``."""
+    value = (value ^ bits) & (1 << 64) - 1
+    return value - (value >> 63 << 64)
 
 
 def groups(values, linked):
@@ -25,14 +43,21 @@ def test_links_connect_all_fingerprints_within_two_bits(spark):
         value = rng.getrandbits(64) - (1 << 63)
         for _ in range(8):
             values.add(value)
-            value = (value ^ 1 << rng.randrange(63)) if rng.random() < 0.7 else value ^ 7 << rng.randrange(60)
+            value = flipped(value, 1 << rng.randrange(64) if rng.random() < 0.7 else 7 << rng.randrange(62))
     links = fingerprint_links(spark.createDataFrame([(v,) for v in values], "f long"))
-    assert all((a ^ b).bit_count() <= 2 for a, b in links.collect())
+    assert all(bits_apart(a, b) <= 2 for a, b in links.collect())
     found = dict(map(tuple, connected_components(links).collect()))
-    expected = groups(sorted(values), lambda a, b: ((a ^ b) & (1 << 64) - 1).bit_count() <= 2)
+    expected = groups(sorted(values), lambda a, b: bits_apart(a, b) <= 2)
     assert {v: found.get(v, v) for v in values} == expected
 
 
+def test_the_highest_bit_counts_like_any_other():
+    for value in (5, -5):
+        near, far = flipped(value, 1 << 63 | 1), flipped(value, 0xFFFF << 48)
+        assert links_within(np.array([value, near]), 2) == [(value, near)]
+        assert links_within(np.array([value, far]), 2) == []
+
+
 def test_a_long_path_is_one_component(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 100), (None, 3)], "a long, b long")
     assert set(connected_components(edges).collect()) == {(i, 0) for i in range(61)}

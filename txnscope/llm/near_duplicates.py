@@ -68,12 +68,13 @@ def _masks(most_bits: int) -> list[int]:
 def links_within(members: np.ndarray, most_bits: int) -> list[tuple[int, int]]:
     """Links that connect the members exactly as all pairs within ``most_bits``
     bits do: at most one link per member, found by search from member to member."""
-    rest, found = members.astype(np.int64), []
+    # Unsigned, since numpy counts the bits of a negative number's absolute value.
+    rest, found = members.astype(np.int64).view(np.uint64), []
     while len(rest):
         group, rest = [rest[0]], rest[1:]
         for member in group:
             near = np.bitwise_count(rest ^ member) <= most_bits
-            found += [(int(member), int(other)) for other in rest[near]]
+            found += [(int(member.view(np.int64)), int(other)) for other in rest[near].view(np.int64)]
             group += list(rest[near])
             rest = rest[~near]
             if not len(rest):
