@@ -225,14 +225,15 @@ EXTRACT_SCHEMA = T.StructType(
 )
 
 
-def training_extract(scored: DataFrame) -> DataFrame:
-    """Training rows from scored payments: amount, hour, weekend flag, rule score, label."""
+def training_extract(scored: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Training rows from scored payments: amount, hour, weekend flag, rule score, label and the columns to ``keep``."""
     return scored.where(F.col("is_fraud").isNotNull() & F.col("transaction_hour").isNotNull()).select(
         "amount",
         "transaction_hour",
         F.col("is_weekend").cast("int").alias("is_weekend"),
         "fraud_score",
         F.col("is_fraud").cast("int").alias("is_fraud"),
+        *(keep or []),
     )
 
 
