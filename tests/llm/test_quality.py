@@ -2,6 +2,7 @@ import re
 import zlib
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from txnscope.llm.quality_model import rate_quality
 from txnscope.llm.quality_rules import judge_quality, keep_good_documents
@@ -26,6 +27,18 @@ def test_counts_and_verdicts(make_docs, prose, piece_model):
     assert [r.doc_id for r in keep_good_documents(docs, piece_model).collect()] == [0]
 
 
+def test_limits_follow_the_documents_of_each_language(make_docs, prose, piece_model):
+    """The noisy texts are made up for the test: fixed limits let them pass."""
+    signs = ["$$$", "###", "%%%", "&&&"]
+    noisy = {i: " ".join(word + signs[at % 4] for at, word in enumerate(prose(i, 300).split())) for i in (100, 101)}
+    docs = make_docs([*((i, prose(i, 300)) for i in range(60)), *noisy.items()])
+    for lang in ("en", "xx", None):
+        kept = {r.doc_id for r in keep_good_documents(docs.withColumn("lang", F.lit(lang).cast("string")), piece_model).collect()}
+        assert not kept & set(noisy) and len(kept) >= 57
+    few = docs.where("doc_id >= 80 or doc_id < 5")
+    assert keep_good_documents(few, piece_model).count() == 7
+
+
 def test_attention_model_learns_from_document_labels(spark, make_docs, prose):
     """One noisy passage makes a long text bad; the labels do not say which."""
     rows, labels = [], []

@@ -3,7 +3,9 @@
 A tokenizer trained on ordinary prose needs few tokens for ordinary prose.  Text
 that is symbol noise, shouting or one word over and over shows in the
 characters per token, in the share of byte-fallback tokens and in the entropy of
-the tokens used.  Each measure has an accepted band per language.
+the tokens used.  Fixed limits per language reject what no prose gives; closer
+limits are derived from the documents themselves, by language and length, since
+languages fit the vocabulary differently and short texts scatter more.
 """
 
 from __future__ import annotations
@@ -17,7 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnscope.llm.text import use_text_batches, utf8
+from txnscope.llm.text import broadcast_if_small, row_key, use_text_batches, utf8
+from txnscope.session import checkpoint_root
 
 SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 50
@@ -35,9 +38,21 @@ BANDS = {
     "": (0.3, 1.0, 3.5),
 }
 
+# Closer limits lie this many standard deviations from the median of the documents
+# of a language and length, if there are enough of them.  The deviation counts as
+# a share of the median at least, so that a group of near copies does not shut out the rest.
+DEVIATIONS = 3.5
+LEAST_DEVIATION = 0.005
+LEAST_DOCUMENTS = 30
+BYTE_SHARE_MARGIN = 0.05
+ALL_LENGTHS = -1
+
+# Tokens over which an entropy is taken that does not grow with the text.
+WINDOW_TOKENS = 64
+
 MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "chars_per_token double, byte_share double, token_entropy double"
+    "chars_per_token double, byte_share double, token_entropy double, window_entropy double"
 )
 
 
@@ -108,17 +123,28 @@ def repeated_words(numbers: np.ndarray) -> int:
     return int(inside.sum())
 
 
+def window_entropy(tokens: np.ndarray) -> float:
+    """Mean entropy in bits of the tokens in each full window; a shorter text is one window."""
+    width = min(WINDOW_TOKENS, len(tokens))
+    windows = np.sort(tokens[:len(tokens) // width * width].reshape(-1, width), axis=1)
+    first = np.ones(windows.shape, bool)
+    first[:, 1:] = windows[:, 1:] != windows[:, :-1]
+    counts = np.diff(np.append(np.flatnonzero(first), windows.size))
+    return float(np.log2(width) - (counts * np.log2(counts)).sum() / windows.size)
+
+
 def measure(text: bytes, numbers: np.ndarray, known: WordTokens) -> tuple:
     lines = [line for line in text.split(b"\n") if line.strip()]
     symbols = len(text) - len(text.translate(None, SYMBOLS))
     if not len(numbers):
-        return 0, 0, symbols, 0, 0, 0.0, 0.0, 0.0
+        return 0, 0, symbols, 0, 0, 0.0, 0.0, 0.0, 0.0
     chars, tokens = int(known.chars[numbers].sum()), known.tokens_of(numbers)
     counts = np.bincount(tokens)
     shares = counts[counts > 0] / len(tokens)
     return (
         len(numbers), chars, symbols, len(lines) - len(set(lines)), repeated_words(numbers),
         chars / len(tokens), float(known.byte_piece[tokens].mean()), float(-(shares * np.log2(shares)).sum()),
+        window_entropy(tokens),
     )
 
 
@@ -162,6 +188,56 @@ def within_bands(measures: Column, lang: Column, bands: dict[str, tuple[float, f
     return verdict
 
 
+def _length_class(measures: Column) -> Column:
+    return F.floor(F.log2(F.greatest(measures["n_words"], F.lit(1)))).cast("int")
+
+
+def closer_limits(measured: DataFrame) -> DataFrame:
+    """(of_lang, of_length, limits): the limits that the documents of a language set, by length class.
+
+    ``measured`` has ``lang`` and the measures ``m``.  Documents that fail the base
+    rules have no say, and copies count once.  ``ALL_LENGTHS`` stands for a language
+    as a whole, for lengths with too few documents of their own.
+    """
+    m = F.col("m")
+    # Rounded values are few, which keeps exact percentiles small at any number of documents.
+    values = [F.round(m[name], 3).alias(name) for name in ("chars_per_token", "window_entropy", "byte_share")]
+    counted = (measured.where(~base_failed(m))
+               .select(F.coalesce("lang", F.lit("")).alias("of_lang"), _length_class(m).alias("length"),
+                       m["n_words"], m["word_chars"], *values).distinct()
+               .withColumn("of_length", F.explode(F.array("length", F.lit(ALL_LENGTHS)))))
+
+    def least(name: str) -> Column:
+        # Bad texts lie below the median, so the spread is taken above it.
+        middle, upper = F.percentile(name, F.lit(0.5)), F.percentile(name, F.lit(0.75))
+        return middle - DEVIATIONS * F.greatest((upper - middle) / 0.6745, middle * LEAST_DEVIATION)
+
+    return (counted.groupBy("of_lang", "of_length")
+            .agg(F.count("*").alias("n"), F.struct(
+                least("chars_per_token").alias("chars"), least("window_entropy").alias("entropy"),
+                (F.percentile("byte_share", F.lit(0.75)) + BYTE_SHARE_MARGIN).alias("byte_share")).alias("limits"))
+            .where(F.col("n") >= LEAST_DOCUMENTS).drop("n"))
+
+
+def _judged(docs: DataFrame, model_path: str, keys: list[str]) -> DataFrame:
+    """The ``keys`` of each row with its measures ``m``, ``base_failed`` and ``kept``."""
+    use_text_batches(docs.sparkSession)
+    checkpoint_root(docs.sparkSession)
+    measured = docs.select(*keys, "lang", quality_measures("text", model_path).alias("m")).checkpoint()
+    limits = closer_limits(measured).checkpoint()
+    m, of_lang = F.col("m"), F.coalesce("lang", F.lit("")) == F.col("of_lang")
+    by_length = limits.withColumnRenamed("limits", "own")
+    overall = limits.where(F.col("of_length") == ALL_LENGTHS).drop("of_length")
+    joined = (measured.join(broadcast_if_small(by_length), of_lang & (_length_class(m) == F.col("of_length")), "left")
+              .drop("of_lang", "of_length").join(broadcast_if_small(overall), of_lang, "left"))
+    limit = F.coalesce("own", "limits")
+    close = limit.isNull() | ((m["chars_per_token"] >= limit["chars"]) & (m["window_entropy"] >= limit["entropy"])
+                              & (m["byte_share"] <= limit["byte_share"]))
+    failed = base_failed(m)
+    return joined.select(*keys, "m", failed.alias("base_failed"),
+                         (~failed & within_bands(m, F.col("lang")) & close).alias("kept"))
+
+
 def judge_quality(docs: DataFrame, model_path: str) -> DataFrame:
     """One row per document with its measures, ``base_failed`` and ``kept``.
 
@@ -169,15 +245,11 @@ def judge_quality(docs: DataFrame, model_path: str) -> DataFrame:
     and empty texts have no words and are rejected; repeated rows are judged
     each on its own.
     """
-    use_text_batches(docs.sparkSession)
-    judged = docs.select("doc_id", "lang", quality_measures("text", model_path).alias("m"))
-    failed = base_failed(F.col("m"))
-    return judged.select("doc_id", "m.*", failed.alias("base_failed"),
-                         (~failed & within_bands(F.col("m"), F.col("lang"))).alias("kept"))
+    return _judged(docs, model_path, ["doc_id"]).select("doc_id", "m.*", "base_failed", "kept")
 
 
 def keep_good_documents(docs: DataFrame, model_path: str) -> DataFrame:
     """The documents that pass all rules, with their columns unchanged."""
-    use_text_batches(docs.sparkSession)
-    measures = quality_measures("text", model_path)
-    return docs.where(~base_failed(measures) & within_bands(measures, F.col("lang")))
+    keyed = docs.withColumn("_row_key", F.xxhash64(row_key(), "lang"))
+    rejected = _judged(keyed, model_path, ["_row_key"]).where("not kept").select("_row_key").distinct().checkpoint()
+    return keyed.join(broadcast_if_small(rejected), "_row_key", "left_anti").select(*docs.columns)
