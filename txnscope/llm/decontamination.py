@@ -3,9 +3,11 @@
 Windows as long as an item are fingerprinted with SimHash and looked up in a
 multi-index: a fingerprint within the radius of an item's agrees with it in at
 least one of ``RADIUS + 1`` blocks of bits.  Pairs within the radius are verified
-by the exact similarity of their weighted five-word shingles.
+by the exact similarity of their weighted five-word shingles.  Where words were
+added or left out, no window of the item's length may be similar enough, so shorter
+and longer spans around it are verified too.
 
-A window can reach the similarity only if it contains one of any few shingles of
+A span can reach the similarity only if it contains one of any few shingles of
 the item, so windows are cut only where such an anchor of an item occurs, and
 begin where the item would.  All of it runs as DataFrame expressions.
 """
@@ -20,9 +22,10 @@ from txnscope.session import checkpoint_root
 
 SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.8
-# Random 64-bit fingerprints differ in 32 bits; those of texts at similarity 0.8
-# in 10, with a standard deviation of 3.
-RADIUS = 19
+# Random 64-bit fingerprints differ in 32 bits; those of an item and a window of its
+# length in 10 at similarity 0.8, and in 13 if a fifth of the item's shingles lack,
+# with a standard deviation of 3.
+RADIUS = 24
 
 
 def normal_words(text: Column | str) -> Column:
@@ -74,10 +77,38 @@ def weighted_similarity(one: Column, other: Column) -> Column:
     return shared / (F.size(one) + F.size(other) - shared)
 
 
+def best_span(shingles: Column, item: Column) -> Column:
+    """(similarity, before, n_shingles) of the run of shingles most like the item's;
+    ``before`` is its start, negated.  Null if none is shared."""
+    def used_up(shingle: Column, at: Column) -> Column:
+        # A shingle counts in runs that begin after this place: earlier ones
+        # hold it as often as the item already.
+        earlier = F.filter(F.sequence(F.lit(0), at), lambda i: (i < at) & (F.get(shingles, i) == shingle))
+        often = _count_of(shingle, item)
+        return F.when(often == 0, F.size(shingles)).otherwise(F.coalesce(F.get(earlier, F.size(earlier) - often), F.lit(-1)))
+
+    def best_from(start: Column, places: Column) -> Column:
+        def longer(state: Column, at: Column) -> Column:
+            shared = state["shared"] + (F.get(places, at) < start).cast("int")
+            length = at - start + 1
+            run = F.struct((shared / (F.size(item) + length - shared)).alias("similarity"),
+                           (-start).alias("before"), length.alias("n_shingles"))
+            return F.struct(shared.alias("shared"), F.greatest(state["best"], run).alias("best"))
+
+        nothing = F.struct(F.lit(0).alias("shared"), F.struct(
+            F.lit(0.0).alias("similarity"), F.lit(0).alias("before"), F.lit(0).alias("n_shingles")).alias("best"))
+        return F.aggregate(F.sequence(start, F.size(shingles) - 1), nothing, longer, lambda state: state["best"])
+
+    # The array of one element names the places, so that they are found once.
+    return F.transform(F.array(F.transform(shingles, used_up)), lambda places: F.array_max(F.transform(
+        F.filter(F.sequence(F.lit(0), F.size(shingles) - 1), lambda i: F.get(places, i) < F.size(shingles)),
+        lambda start: best_from(start, places))))[0]
+
+
 def _anchors(items: DataFrame, width: int) -> DataFrame:
-    """Hashes of as many shingles of each item as a window at the least
+    """Hashes of as many shingles of each item as a span at the least
     similarity can lack, plus one, with their places in the item."""
-    may_lack = F.floor(F.size("starts") * (1 - 2 * LEAST_SIMILARITY / (1 + LEAST_SIMILARITY)) + 1e-9)
+    may_lack = F.floor(F.size("starts") * (1 - LEAST_SIMILARITY) + 1e-9)
     hashed = F.transform("starts", lambda i: F.struct(
         _hash_at(F.col("words"), i, width).alias("anchor"), i.alias("item_at")))
     chosen = F.slice(F.array_sort(hashed), F.lit(1), may_lack.cast("int") + 1)
@@ -86,21 +117,28 @@ def _anchors(items: DataFrame, width: int) -> DataFrame:
 
 
 def _windows(docs: DataFrame, anchors: DataFrame, width: int, keys: list[str]) -> DataFrame:
-    """Item-sized windows of the documents around the anchors they hold."""
+    """Item-sized windows of the documents around the anchors they hold, and the
+    shingles ``around`` them, from the word ``around_start``, as far as a similar span can reach."""
     words = F.col("doc_words")
     start = F.greatest(F.lit(0), F.least(F.col("at") - F.col("item_at"), F.size(words) - F.col("n_words")))
+    reach = F.floor((F.col("n_words") - width + 1) * (1 / LEAST_SIMILARITY - 1) + 1e-9).cast("int")
+    around_start = F.greatest(F.lit(0), F.col("start_word") - reach)
+    around = F.slice(words, around_start + 1, F.col("start_word") + F.col("n_words") + reach - around_start)
     return (docs.select(*keys, words, F.explode(_starts(words, F.lit(width))).alias("at"))
             .select("*", _hash_at(words, F.col("at"), width).alias("anchor"))
             .join(broadcast_if_small(anchors), "anchor")
-            .select(*keys, "n_words", start.alias("start_word"),
-                    F.array_join(F.slice(words, start + 1, F.col("n_words")), " ").alias("window"))
+            .select(*keys, words, "n_words", start.alias("start_word"))
+            .select(*keys, "n_words", "start_word",
+                    F.array_join(F.slice(words, F.col("start_word") + 1, F.col("n_words")), " ").alias("window"),
+                    around_start.alias("around_start"), F.array_join(around, " ").alias("around"))
             .distinct())
 
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """(keys, item_id, start_word, n_words, similarity): which documents hold which items.
 
-    One row per document and item, for the window most like the item;
+    One row per document and item, for the window of the item's length most like
+    it or, if none is similar enough, the most similar span of another length;
     ``start_word`` counts the document's normalised words from 0.  ``keys``
     names the columns that identify a document, ``doc_id`` by default; rows that
     repeat them are reported once.  Case and punctuation are ignored.  Items
@@ -120,7 +158,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, keys: list[str] |
         found = part if found is None else found.unionAll(part)
     if found is None:
         found = worded.where("false").select(*keys, F.lit(0).alias("n_words"), F.lit(0).alias("start_word"),
-                                             F.lit("").alias("window"))
+                                             F.lit("").alias("window"), F.lit(0).alias("around_start"), F.lit("").alias("around"))
     # The windows are few beside the documents: spread them for the work on each.
     found = found.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     windows = with_simhash(found.withColumn("words", F.split("window", " "))).drop("words", "window").checkpoint()
@@ -131,11 +169,22 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, keys: list[str] |
     near = (windows.withColumn("block", F.explode("blocks"))
             .join(wanted.withColumn("block", F.explode("item_blocks")), ["n_words", "block"])
             .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= RADIUS)
-            .where(F.col("block") == first_shared))
-    return (near.withColumn("similarity", weighted_similarity(F.col("shingles"), F.col("item_shingles")))
-            .where(F.col("similarity") >= LEAST_SIMILARITY)
-            .groupBy(*keys, "item_id")
-            .agg(F.max(F.struct("similarity", (-F.col("start_word")).alias("before"), "n_words")).alias("best"))
+            .where(F.col("block") == first_shared).checkpoint())
+    similarity = weighted_similarity(F.col("shingles"), F.col("item_shingles"))
+    whole = F.struct(F.lit(True).alias("whole"), F.col("similarity"), (-F.col("start_word")).alias("before"), "n_words")
+    span = F.struct(F.lit(False).alias("whole"), F.col("span.similarity"),
+                    (F.col("span.before") - F.col("around_start")).alias("before"),
+                    (F.col("span.n_shingles") + width - 1).alias("n_words"))
+    around_words = F.split("around", " ")
+    around = F.transform(_starts(around_words, width), lambda i: F.array_join(F.slice(around_words, i + 1, width), " "))
+    held = F.size(F.filter("item_shingles", lambda shingle: F.array_contains("around", shingle)))
+    verified = near.withColumn("similarity", similarity)
+    similar = verified.where(F.col("similarity") >= LEAST_SIMILARITY).select(*keys, "item_id", whole.alias("best"))
+    edited = (verified.where(F.col("similarity") < LEAST_SIMILARITY).withColumn("around", around)
+              .where(held >= F.size("item_shingles") * LEAST_SIMILARITY - 1e-9)
+              .withColumn("span", best_span(F.col("around"), F.col("item_shingles")))
+              .where(F.col("span.similarity") >= LEAST_SIMILARITY).select(*keys, "item_id", span.alias("best")))
+    return (similar.unionAll(edited).groupBy(*keys, "item_id").agg(F.max("best").alias("best"))
             .select(*keys, "item_id", (-F.col("best.before")).alias("start_word"), "best.n_words", "best.similarity"))
 
 
