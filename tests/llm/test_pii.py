@@ -42,6 +42,13 @@ def test_checksum_and_context_confirm_further_kinds():
     assert find_spans("part 555-010-9999") == []
 
 
+def test_account_numbers_of_all_countries():
+    for account in ("SK3112000000198742637541", "SI56263300012039086", "HR1210010051863000160", "BG80BNBG96611020345678",
+                    "EE382200221020145685", "LV80BANK0000435195001", "LT121000011101001000",
+                    "CY17002001280000001200527600", "MT84MALT011000012345MTLCAST001S"):
+        assert mask(f"IBAN {account}.") == "IBAN [IBAN].", account
+
+
 def test_long_texts_take_linear_time():
     assert find_spans("a" * 1_000_000) == find_spans("1" * 1_000_000) == []
 
