@@ -9,5 +9,5 @@ def test_whole_texts_paragraphs_and_lines(spark, make_docs, prose):
         (4, f"{prose(2, 20)} Released under the MIT License."), (5, None), (6, ""), (7, "..."),
     ])
     found = {(r.doc_id, r.unit, r.license) for r in find_licenses(docs, known).collect()}
-    assert found == {(2, "text", "MIT"), (3, "line", "MIT")}
+    assert found == {(1, "passage", "MIT"), (2, "text", "MIT"), (3, "line", "MIT")}
     assert find_licenses(docs.where("false"), known).count() == 0
