@@ -11,3 +11,14 @@ def test_whole_texts_paragraphs_and_lines(spark, make_docs, prose):
     found = {(r.doc_id, r.unit, r.license) for r in find_licenses(docs, known).collect()}
     assert found == {(1, "passage", "MIT"), (2, "text", "MIT"), (3, "line", "MIT")}
     assert find_licenses(docs.where("false"), known).count() == 0
+
+
+def test_full_texts_inside_other_text(spark, make_docs, prose):
+    known = known_licenses(spark)
+    full = [(r.license, r.text) for r in known.collect() if len(r.text) > 500]
+    assert {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0"} <= {name for name, _ in full}
+    docs = [(i, f"{prose(i, 30)}\n\nTitle\n{text}\n\n{prose(i + 50, 30)}") for i, (_, text) in enumerate(full)]
+    docs += [(100, f"{full[0][1]}\n\n{prose(1, 9)}\n\n{full[0][1]}"), (101, prose(2, 9) + "\n" + full[0][1].replace(" the ", " a ", 1))]
+    found = sorted((r.doc_id, r.unit, r.position, r.license) for r in find_licenses(make_docs(docs), known).collect())
+    assert found[:len(full)] == [(i, "passage", 31, name) for i, (name, _) in enumerate(full)]
+    assert [(r[0], r[3]) for r in found[len(full):]] == [(100, full[0][0])] * 2
