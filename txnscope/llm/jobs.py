@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnscope.llm import (
+    bpe_automaton,
     decontamination,
+    importance_sampling,
     language_model,
     licenses,
     near_duplicates,
@@ -99,3 +101,19 @@ def judge_document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 def count_document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bytes and tokens of every document."""
     return token_counts.count_tokens(read_table(spark, sf_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def tokenize_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Number and digest of the token ids of every document, and digest of the text that they decode to."""
+    use_text_batches(spark)
+    tokenizer = tokenizer_file("word_bpe_49k.json")
+    encoded = read_table(spark, sf_dir, "documents").select(
+        "doc_id", bpe_automaton.token_ids(spark, "text", tokenizer).alias("ids"))
+    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2(bpe_automaton.decoded_text(spark, "ids", tokenizer), 256).alias("decoded_sha256"))
+
+
+def draw_benchmark_like_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Weight and score of every document, and the rank of the tenth that is drawn to resemble the benchmark."""
+    return importance_sampling.resample(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+import sys
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +16,39 @@ ROWS_PER_BATCH = 500
 # Rows of a few columns that are sent to all executors at most.
 MOST_BROADCAST_ROWS = 1_000_000
 
+# Latin letters that are one composed character each; nothing about them depends
+# on what stands beside them.
+LATIN_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-į]+")
+PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+
+
+class WordTable(dict):
+    """What ``find`` gives for each word, found when first looked up.
+
+    All it keeps stays under ``most_bytes``, whatever the words: it starts anew
+    when full, and words longer than ``LONGEST_KEPT`` are found each time.
+    """
+
+    LONGEST_KEPT = 100
+    ENTRY_BYTES = 100  # what the table itself needs for an entry
+
+    def __init__(self, find: Callable, most_bytes: int = 96_000_000):
+        super().__init__()
+        self.find = find
+        self.most_bytes = most_bytes
+        self.bytes = 0
+
+    def __missing__(self, word):
+        value = self.find(word)
+        if len(word) <= self.LONGEST_KEPT:
+            size = sys.getsizeof(word) + sys.getsizeof(value) + self.ENTRY_BYTES
+            if self.bytes + size > self.most_bytes:
+                self.clear()
+                self.bytes = 0
+            self.bytes += size
+            self[word] = value
+        return value
+
 
 def use_text_batches(spark: SparkSession) -> None:
     """Size Arrow batches for whole texts."""
