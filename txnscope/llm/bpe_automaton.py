@@ -111,48 +111,60 @@ class Tokenizer:
         for label, token in labels.items():
             self.labels[token] = label
         self.allowed = automaton.allowed
-        # By the symbols that a token stands for: id, target, and the place of its bit.
+        # By the symbols that a token stands for: its target, the place of its bit, its id.
         self.inner, self.last = {}, {}
         word_end = settings["model"]["end_of_word_suffix"]
         for label, token in settings["model"]["vocab"].items():
             column = int(automaton.column[token])
-            arc = token, int(automaton.target[token]), column >> 3, 1 << (column & 7)
+            arc = int(automaton.target[token]), column >> 3, 1 << (column & 7), array("I", [token]).tobytes()
             if automaton.ends_word[token]:
                 self.last[label.removesuffix(word_end)] = arc
             else:
                 self.inner[label] = arc
-        self.longest = max(map(len, [*self.inner, *self.last]), default=0)
         self.byte_symbols = _byte_symbols()
-        self.letters = WordTable(self.encode_word, 48_000_000)
-        self.words = WordTable(self.encode_part, 48_000_000)
+        self.letters = WordTable(self.encode_word, 128_000_000)
+        self.words = WordTable(self.encode_part, 128_000_000)
 
     def encode_word(self, symbols: str) -> bytes:
         """Ids of one word, given as the vocabulary's symbols for its bytes."""
-        allowed, longest, size = self.allowed, self.longest, len(symbols)
-        possible, arcs, table = [allowed[START]] * (size + 1), [(0, 0)] * (size + 1), self.inner
+        allowed, find, size = self.allowed, self.inner.get, len(symbols)
+        possible, arcs = [allowed[START]], [None]
         for end in range(1, size + 1):
             if end == size:
-                table = self.last
-            for start in range(end - 1, max(-1, end - longest - 1), -1):
-                arc = table.get(symbols[start:end])
-                if arc and possible[start][arc[2]] & arc[3]:
-                    possible[end], arcs[end] = allowed[arc[1]], (start, arc[0])
+                find = self.last.get
+            start = end
+            while True:  # one token ends here
+                if not start:
+                    raise ValueError(f"the vocabulary lacks a symbol of {symbols[:end]!r}")
+                start -= 1
+                arc = find(symbols[start:end])
+                if arc and possible[start][arc[1]] & arc[2]:
                     break
+            possible.append(allowed[arc[0]])
+            arcs.append((start, arc[3]))
         ids, at = [], size
         while at:
             at, token = arcs[at]
             ids.append(token)
-        return array("I", ids[::-1]).tobytes()
+        ids.reverse()
+        return b"".join(ids)
 
     def encode_part(self, part: bytes) -> bytes:
         """Ids of a part of a text without white space."""
         start = part.rstrip(PUNCTUATION)
-        text = start.decode("utf-8", "replace")
-        if LATIN_LETTERS.fullmatch(text):
-            rest = part[len(start):]
-            return self.letters[self._symbols(text.lower())] + (self.words[rest] if rest else b"")
+        if start.isalpha():  # A-Z only, as these are bytes
+            letters = start.lower().decode()
+        else:
+            letters = start.decode("utf-8", "replace")
+            if not LATIN_LETTERS.fullmatch(letters):
+                return self._encode_any(part.decode("utf-8", "replace"))
+            letters = letters.lower().encode().decode("latin-1").translate(self.byte_symbols)
+        if len(start) == len(part):
+            return self.letters[letters]
+        return self.letters[letters] + self.words[part[len(start):]]
+
+    def _encode_any(self, text: str) -> bytes:
         ids = []
-        text = part.decode("utf-8", "replace")
         for piece in self.added_pattern.split(text) if self.added_pattern else [text]:
             if piece in self.added:
                 ids.append(self.added[piece])
@@ -161,9 +173,6 @@ class Tokenizer:
                 ids += [self.letters[word] for word, _ in words]
         return b"".join(ids)
 
-    def _symbols(self, letters: str) -> str:
-        return letters if letters.isascii() else letters.encode().decode("latin-1").translate(self.byte_symbols)
-
     def encode(self, text: bytes) -> bytes:
         return b"".join(map(self.words.__getitem__, text.split()))
 

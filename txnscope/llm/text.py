@@ -30,7 +30,7 @@ class WordTable(dict):
     """
 
     LONGEST_KEPT = 100
-    ENTRY_BYTES = 100  # what the table itself needs for an entry
+    ENTRY_BYTES = 75  # what the table itself needs for an entry
 
     def __init__(self, find: Callable, most_bytes: int = 96_000_000):
         super().__init__()
