@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnscope.models import classifiers as C
+from txnscope.models import tuning
 from txnscope.models.features import fit_population_scaling, label_double, scaled_name, training_rows
 from txnscope.operators.evaluation import binary_metrics, class_report, rank_by_f1, release_gate
 from txnscope.operators.payment_features import payment_features
@@ -310,44 +311,41 @@ def _train_rows(spark: SparkSession, base_dir: str, folder: str) -> DataFrame:
     return rows.where("split = 'train'")
 
 
-def rf_grid_search(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Five-fold grid search over the forest grid; one row per distinct fitted setting."""
-    from txnscope.models import tuning as TN
+def rf_grid_search(spark: SparkSession, base_dir: str, ledger: str | None = None) -> DataFrame:
+    """Five-fold grid search over the forest grid; one row per distinct forest.
 
+    A search that stopped goes on if ``ledger`` names its folder again."""
     train = _train_rows(spark, base_dir, run_folder(spark, "rf-grid"))
-    return TN.results_table(spark, TN.cross_validate(train, TN.forest_settings(), TN.forest_model), distinct=True)
+    found = tuning.cross_validate(train, tuning.forest_settings(), tuning.forest_fits, ledger=ledger)
+    return tuning.results_table(spark, found, distinct=True)
 
 
-def gbt_random_search(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Five-fold random search of 50 boosting settings drawn with seed 42."""
-    from txnscope.models import tuning as TN
-
+def gbt_random_search(spark: SparkSession, base_dir: str, ledger: str | None = None) -> DataFrame:
+    """Five-fold random search of 50 boosting settings drawn with seed 42; ``ledger`` as in the grid search."""
     train = _train_rows(spark, base_dir, run_folder(spark, "gbt-search"))
-    return TN.results_table(spark, TN.cross_validate(train, TN.boosting_settings(), TN.boosting_model),
-                            distinct=False)
+    found = tuning.cross_validate(train, tuning.boosting_settings(), tuning.boosting_fits, ledger=ledger)
+    return tuning.results_table(spark, found, distinct=False)
 
 
-def tune_and_select_models(spark: SparkSession, base_dir: str) -> DataFrame:
+def tune_and_select_models(spark: SparkSession, base_dir: str, ledger: str | None = None) -> DataFrame:
     """Best forest (grid) and best boosting (random search) by mean fold F1, each
     refitted on all train rows and scored on test; the higher test F1 wins (ties
     to boosting) and is saved."""
-    from txnscope.models import tuning as TN
-
     folder = run_folder(spark, "tuned")
     rows = split_rows(spark, base_dir, folder)
     train = rows.where("split = 'train'")
     families = [
-        (C.FOREST, TN.forest_settings(), TN.forest_model),
-        (C.BOOSTING, TN.boosting_settings(), TN.boosting_model),
+        (C.FOREST, tuning.forest_settings(), tuning.forest_fits, tuning.forest_model),
+        (C.BOOSTING, tuning.boosting_settings(), tuning.boosting_fits, tuning.boosting_model),
     ]
     out, models = [], {}
-    for name, settings, build in families:
-        result = TN.cross_validate(train, settings, build)
+    for name, settings, plan, build in families:
+        result = tuning.cross_validate(train, settings, plan, ledger=ledger)
         best = max(range(len(settings)), key=lambda i: (result.mean_f1[i], -i))
         models[name] = C.pipeline(build(settings[best])).fit(train)
         preds = _test_predictions(models[name], rows)
         f1 = binary_metrics(preds, label_col=LABEL_COLUMN).select("f1_score").first()[0]
-        out.append((name, TN.settings_text(settings[best]), result.mean_f1[best], float(f1)))
+        out.append((name, tuning.settings_text(settings[best]), result.mean_f1[best], float(f1)))
     top = max(out, key=lambda r: (r[3], r[0] == C.BOOSTING))[0]
     models[top].write().overwrite().save(f"{folder}/model")
     return spark.createDataFrame(
