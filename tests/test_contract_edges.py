@@ -22,6 +22,10 @@ from txnscope.session import checkpoint_root
     ('{"amount": "NaN"}', None),
     ('{"amount": "Infinity"}', None),
     ('[{"amount": 2.5}]', None),
+    ('{"amount": 2.5}] junk', None),
+    ('{"amount": 2.5}]', None),
+    ('{"amount": 2.5}}] junk', None),
+    ('{"amount": 2.5, "tags": ["a]", []]}', 2.5),
 ])
 def test_only_one_strict_json_object_is_decoded(spark, text, amount):
     row = spark.createDataFrame([(text,)], "t string").select(decode_payment(F.col("t")).alias("r")).first()

@@ -26,16 +26,48 @@ def test_kpi_scan_reads_only_needed_columns(spark, small_dir):
     assert "ReadSchema" in plan and "loaded_at" not in plan.split("ReadSchema")[1].split("\n")[0]
 
 
-def test_alert_feed_prunes_risk_partitions(spark, small_dir):
-    from txnscope.plans.risk_jobs import fraud_alert_feed
+def test_alert_feed_prunes_risk_partitions(spark, small_dir, tmp_path):
+    from txnscope.operators.risk import alert_feed
+    from txnscope.plans.risk_jobs import score_to_table
 
-    plan = _plan(fraud_alert_feed(spark, small_dir))
+    plan = _plan(alert_feed(score_to_table(spark, small_dir, str(tmp_path / "scored"))))
     assert "PartitionFilters" in plan and "risk_level" in plan.split("PartitionFilters")[1].split("]")[0]
 
 
-def test_retrieval_has_no_pair_join_and_no_shuffle(spark, small_dir):
+def test_retrieval_has_no_pair_join_and_no_broadcast(spark, small_dir):
     from txnscope.plans.retrieval_jobs import explain_fraud_predictions
 
     plan = _plan(explain_fraud_predictions(spark, small_dir))
-    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
-    assert "Exchange" not in plan and "MapInPandas" in plan
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan and "Broadcast" not in plan
+    assert plan.count("Exchange hashpartitioning") == 1  # the one that deals the slices
+
+
+def test_partitioned_tables_have_few_files(spark, small_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from txnscope.plans.common import read_back, write_table
+
+    silver = silver_from_records(spark, small_dir).repartition(8)
+    write_table(silver, str(tmp_path / "silver"), partition_by=["transaction_date"])
+    files = read_back(spark, str(tmp_path / "silver"), silver).groupBy("transaction_date").agg(
+        F.count_distinct(F.input_file_name()).alias("files"))
+    assert files.count() > 20 and files.agg(F.max("files")).first()[0] == 1
+
+
+def test_dates_stay_dates_if_no_time_parses(spark, tmp_path):
+    from builders import payment, records
+    from txnscope.plans.layer_jobs import clean_silver
+
+    records(spark, [payment("a", ts="junk")]).write.parquet(str(tmp_path / "txn_records.parquet"))
+    assert dict(clean_silver(spark, str(tmp_path)).dtypes)["transaction_date"] == "date"
+
+
+def test_judged_messages_split_into_decoded_and_quarantined(spark, small_dir):
+    from txnscope.operators.contract import check_message_contract
+    from txnscope.plans.common import messages
+    from txnscope.plans.layer_jobs import decoded_payments, quarantine
+
+    judged = check_message_contract(messages(spark, small_dir)).cache()
+    good, bad = decoded_payments(judged), quarantine(judged)
+    assert good.count() + bad.count() == judged.count() and bad.count() > 0
+    assert good.where("transaction_id is null or amount is null").count() == 0 and bad.where("size(reasons) = 0").count() == 0

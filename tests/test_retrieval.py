@@ -1,4 +1,4 @@
-"""Exact top-k retrieval against brute force, including the chunked path."""
+"""Exact top-k retrieval against brute force, whatever the slices."""
 
 import numpy as np
 import pytest
@@ -40,12 +40,24 @@ def test_top_k_matches_brute_force(spark):
     assert got == _brute(passages, requests)
 
 
-def test_chunked_knowledge_base_gives_the_same_answer(spark, monkeypatch):
+def test_small_slices_and_batches_give_the_same_answer(spark, monkeypatch):
     r, p, passages, requests = _tables(spark, n_pass=300)
-    monkeypatch.setattr(R, "BROADCAST_MAX_VALUES", 500)
-    got = {row.request_id: list(zip(row.top_passage_ids, row.top_texts, row.top_scores))
-           for row in R.retrieve_top_k(r, p, k=3).collect()}
+    monkeypatch.setattr(R, "SLICE_REQUESTS", 3)
+    batch_rows = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        rows = R.retrieve_top_k(r.unionAll(r), p, k=3).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    got = {row.request_id: list(zip(row.top_passage_ids, row.top_texts, row.top_scores)) for row in rows}
     assert got == _brute(passages, requests)
+    assert len(rows) == 2 * len(got)  # repeated requests are answered one by one
+
+
+def test_few_or_no_passages(spark):
+    r, p, _, _ = _tables(spark)
+    assert [len(row.top_passage_ids) for row in R.retrieve_top_k(r, p.where("passage_id < 3")).collect()] == [2] * 40
+    assert R.retrieve_top_k(r, p.where("false")).count() == 0 == R.retrieve_top_k(r.where("false"), p).count()
 
 
 def test_confidence_and_sentences(spark):

@@ -51,9 +51,12 @@ def decode_payment(text: Column) -> Column:
     nine fields read as null.  Unknown fields are ignored.
     """
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    # Inside brackets, text after the object is a second element or an error.
+    # Inside brackets, text after the object is a second element or an error, unless
+    # it begins with the closing bracket.  That is an error inside braces.
     records = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(PAYMENT_SCHEMA), strict)
-    return F.when(F.size(records) == 1, F.get(records, F.lit(0)))
+    in_braces = F.from_json(F.concat(F.lit('{"record":'), text, F.lit("}")), "record string", strict)
+    whole = ~F.contains(text, F.lit("]")) | in_braces["record"].isNotNull()
+    return F.when((F.size(records) == 1) & whole, F.get(records, F.lit(0)))
 
 
 def payment_fields(struct_col: str) -> list[Column]:

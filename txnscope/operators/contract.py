@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnscope.functions.parsing import decode_payment, is_json_object, parse_event_time
+from txnscope.functions.parsing import decode_payment, parse_event_time, payment_fields
 
 # Reject reasons, in the order they are reported.
 REASONS = [
@@ -21,7 +21,7 @@ REASONS = [
 
 
 def check_message_contract(messages: DataFrame) -> DataFrame:
-    """One row per message: raw text, validity and the list of reasons it fails.
+    """One row per message: raw text, validity, the list of reasons it fails and the decoded payment fields.
 
     A record that is not one JSON object gets only 'not_json'.  Otherwise each
     required field that is absent, null or wrongly typed is 'missing_*';
@@ -35,16 +35,15 @@ def check_message_contract(messages: DataFrame) -> DataFrame:
         "partition",
         "offset",
         raw.alias("raw_text"),
-        is_json_object(raw).alias("_is_object"),
         decode_payment(raw).alias("_r"),
     )
-    obj = F.col("_is_object")
+    obj = F.col("_r").isNotNull()
 
     def r(name: str):
         return F.col(f"_r.{name}")
 
     checks = [
-        ("not_json", ~F.coalesce(obj, F.lit(False))),
+        ("not_json", ~obj),
         ("missing_transaction_id", obj & r("transaction_id").isNull()),
         ("missing_user_id", obj & r("user_id").isNull()),
         ("missing_amount", obj & r("amount").isNull()),
@@ -62,4 +61,5 @@ def check_message_contract(messages: DataFrame) -> DataFrame:
         "raw_text",
         (F.size(reasons) == 0).alias("is_valid"),
         reasons.alias("reasons"),
+        *payment_fields("_r"),
     )

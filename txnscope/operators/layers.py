@@ -50,6 +50,11 @@ def is_kept_payment(df: DataFrame) -> Column:
     return F.col("transaction_id").isNotNull() & (F.col("amount") > 0)
 
 
+def on_weekend(time: Column) -> Column:
+    """Whether a time is on a Saturday or Sunday; false for a null time."""
+    return F.coalesce(F.dayofweek(time).isin(1, 7), F.lit(False))
+
+
 def clean_payments(payments: DataFrame, clock: Column | None = None, keep: list[str] | None = None) -> DataFrame:
     """Silver: keep valid payments, parse event time and add time, location and
     amount features.  Works on bronze or on the warehouse's raw relation, batch
@@ -58,7 +63,6 @@ def clean_payments(payments: DataFrame, clock: Column | None = None, keep: list[
     """
     t = parse_event_time(F.col("timestamp"))
     kept = payments.where(is_kept_payment(payments)).withColumn("timestamp_parsed", t)
-    dow = F.dayofweek("timestamp_parsed")
     enriched = kept.select(
         "transaction_id",
         "user_id",
@@ -75,8 +79,8 @@ def clean_payments(payments: DataFrame, clock: Column | None = None, keep: list[
         "timestamp_parsed",
         F.to_date("timestamp_parsed").alias("transaction_date"),
         F.hour("timestamp_parsed").alias("transaction_hour"),
-        dow.alias("transaction_day_of_week"),
-        F.coalesce(dow.isin(1, 7), F.lit(False)).alias("is_weekend"),
+        F.dayofweek("timestamp_parsed").alias("transaction_day_of_week"),
+        on_weekend(F.col("timestamp_parsed")).alias("is_weekend"),
         *(keep or []),
     )
     stamped = stamp_processing(enriched, clock)

@@ -2,33 +2,26 @@
 product, confidence and the explanation sentence.
 
 Top-k search is exact and brute force (inner product, no normalisation).
-The knowledge base is small and does not grow with the payment data, so it
-is broadcast to the executors as one NumPy matrix after a size check, and
-each task scores its requests in blocks with a matrix product, keeping a
-running top-k per request.  No pair table of requests x passages is ever
-materialised and nothing is shuffled.  A knowledge base above the broadcast
-bound is split into chunks that each fit it; the per-chunk top-k lists are
-merged exactly with one grouped step.
+Requests are dealt in slices and every slice gets the passages sent along, so
+that a task reads its requests first and then the passages in batches, keeping
+the best ones of each request.  No pairs are written, nothing passes through
+the driver, and a task never holds more than a slice and a batch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnscope.functions.text import percent_one_decimal, plain_decimal_text
 
-# Largest knowledge-base matrix (passages x dimensions, as doubles) shipped
-# to executors in one broadcast: 64 MB.
-BROADCAST_MAX_VALUES = 8_000_000
-# Passages scored per matrix product inside a task.
-SCORE_BLOCK = 2048
+# Requests that one task holds while the passages go by.
+SLICE_REQUESTS = 50_000
 DEFAULT_TOP_K = 3
 CONFIDENCE_DIVISOR = 10.0
 
@@ -44,57 +37,52 @@ def query_text(amount: Column, merchant: Column) -> Column:
     return F.concat(F.lit("fraud prediction amount "), plain_decimal_text(amount), F.lit(" merchant "), merchant)
 
 
-def _top_k_block_scan(queries: np.ndarray, ids: np.ndarray, matrix: np.ndarray, k: int):
-    n = queries.shape[0]
-    best_s = np.empty((n, 0))
-    best_i = np.empty((n, 0), dtype=np.int64)
-    for start in range(0, matrix.shape[0], SCORE_BLOCK):
-        block = matrix[start : start + SCORE_BLOCK]
-        scores = queries @ block.T
-        cand_s = np.concatenate([best_s, scores], axis=1)
-        cand_i = np.concatenate([best_i, np.broadcast_to(np.arange(start, start + block.shape[0]), scores.shape)], axis=1)
-        cand_id = ids[cand_i]
-        order = np.lexsort((cand_id, -cand_s), axis=1)[:, :k]
-        best_s = np.take_along_axis(cand_s, order, axis=1)
-        best_i = np.take_along_axis(cand_i, order, axis=1)
-    return best_s, best_i
-
-
-def _scorer(kb, query_col: str, carry: list[str], k: int):
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids, texts, matrix = kb.value
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            queries = np.stack(pdf[query_col].to_numpy()).astype(np.float64)
-            best_s, best_i = _top_k_block_scan(queries, ids, matrix, k)
-            out = pdf[carry].copy()
-            out["top_passage_ids"] = list(ids[best_i])
-            out["top_texts"] = [list(texts[row]) for row in best_i]
-            out["top_scores"] = list(best_s)
-            yield out
-
-    return score
-
-
-def _of_length(vector: str, dim: int) -> Column:
-    """The vector; the job fails with a clear error if it has another length than ``dim``."""
-    wrong = F.format_string(f"{vector} has %s values instead of {dim}", F.size(vector))
-    return F.when(F.size(vector) == dim, F.col(vector)).otherwise(F.raise_error(wrong)).alias(vector)
-
-
-def _knowledge_base(passages: DataFrame, dim: int) -> DataFrame:
-    return passages.where(F.col("embedding").isNotNull()).select(
-        F.col("passage_id").cast("long").alias("passage_id"), "text", _of_length("embedding", dim)
-    )
+def _matrix(vectors: pa.Array, name: str, dim: int | None) -> np.ndarray:
+    """Vectors as rows; fails with a clear error if one has another length than ``dim`` (or the first)."""
+    sizes = vectors.value_lengths().to_numpy()
+    dim = int(sizes[0]) if dim is None else dim
+    if (sizes != dim).any():
+        raise ValueError(f"{name} has {sizes[sizes != dim][0]} values instead of {dim}")
+    return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, dim)
+
+
+class _Slice:
+    """Requests of a slice and the best passages so far, ties by the smaller passage id."""
+
+    def __init__(self, asked: pa.Table, query_col: str, k: int) -> None:
+        self.asked, self.k = asked, k
+        self.queries = _matrix(asked[query_col].combine_chunks(), query_col, None)
+        self.scores = np.empty((len(asked), 0))
+        self.ids = np.empty((len(asked), 0), np.int64)
+        self.texts = np.empty((len(asked), 0), object)
+
+    def read(self, passages: pa.Table) -> None:
+        new = self.queries @ _matrix(passages["embedding"].combine_chunks(), "embedding", self.queries.shape[1]).T
 
+        def joined(known: np.ndarray, column: str) -> np.ndarray:
+            values = np.array(passages[column].to_pylist(), known.dtype)
+            return np.concatenate([known, np.broadcast_to(values, new.shape)], axis=1)
 
-def _broadcast_chunk(spark, chunk: DataFrame):
-    pdf = chunk.orderBy("passage_id").toPandas()
-    ids = pdf["passage_id"].to_numpy(dtype=np.int64)
-    texts = pdf["text"].to_numpy(dtype=object)
-    matrix = np.stack(pdf["embedding"].to_numpy()).astype(np.float64) if len(pdf) else np.empty((0, 0))
-    return spark.sparkContext.broadcast((ids, texts, matrix))
+        scores, ids, texts = np.concatenate([self.scores, new], axis=1), joined(self.ids, "passage_id"), joined(self.texts, "text")
+        best = np.lexsort((ids, -scores), axis=1)[:, :self.k]
+        self.scores, self.ids, self.texts = (np.take_along_axis(values, best, axis=1) for values in (scores, ids, texts))
+
+    def result(self, carry: list[str]) -> list[pa.RecordBatch]:
+        found = {"top_passage_ids": pa.array(list(self.ids), pa.list_(pa.int64())),
+                 "top_texts": pa.array(list(self.texts), pa.list_(pa.string())),
+                 "top_scores": pa.array(list(self.scores), pa.list_(pa.float64()))}
+        return pa.table({name: self.asked[name] for name in carry} | found).to_batches()
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bool, pa.Table]]:
+    """Rows in order, cut where the slice changes or its passages begin."""
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        keys = 2 * table["_slice"].to_numpy() + table["_is_passage"].to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(keys)) + 1), len(keys)]
+        for start, end in zip(cuts, cuts[1:]):
+            if end > start:
+                yield int(keys[start]) // 2, bool(keys[start] % 2), table.slice(start, end - start)
 
 
 def retrieve_top_k(
@@ -103,47 +91,44 @@ def retrieve_top_k(
     k: int = DEFAULT_TOP_K,
     query_col: str = "query_vec",
     carry: list[str] | None = None,
-    dim: int | None = None,
 ) -> DataFrame:
     """One row per request with a query vector: the carried columns plus the
     ids, texts and scores of its top-k passages, best first (ties by the
-    smaller passage id).  Copies of a passage are separate passages.  All
-    vectors must have one length; null ones are left out."""
+    smaller passage id).  Copies of a passage are separate passages, and
+    repeated requests are answered one by one.  All vectors must have one length;
+    null ones are left out, and without passages there are no rows."""
     spark = requests.sparkSession
     carry = list(carry or ["request_id"])
-    if dim is None:
-        first = passages.where(F.col("embedding").isNotNull()).select(F.size("embedding")).first()
-        dim = first[0] if first else 0
-    kb = _knowledge_base(passages, dim)
-    n_passages = kb.count()
-    todo = requests.where(F.col(query_col).isNotNull() & F.lit(dim > 0)).select(*carry, _of_length(query_col, dim))
-    schema = T.StructType([todo.schema[c] for c in carry] + TOP_FIELDS)
-    n_chunks = max(1, -(-n_passages * dim // BROADCAST_MAX_VALUES))
-    if n_chunks == 1:
-        bc = _broadcast_chunk(spark, kb)
-        return todo.mapInPandas(_scorer(bc, query_col, carry, k), schema)
-    parts = []
-    for c in range(n_chunks):
-        chunk = kb.where(F.pmod(F.xxhash64("passage_id"), F.lit(n_chunks)) == c)
-        bc = _broadcast_chunk(spark, chunk)
-        parts.append(todo.mapInPandas(_scorer(bc, query_col, carry, k), schema))
-    return _merge_top_k(reduce(DataFrame.unionByName, parts), carry, k)
-
-
-def _merge_top_k(partial: DataFrame, carry: list[str], k: int) -> DataFrame:
-    zipped = F.arrays_zip(F.col("top_passage_ids").alias("pid"), F.col("top_texts").alias("txt"),
-                          F.col("top_scores").alias("s"))
-    long = partial.select(*carry, F.explode(zipped).alias("_p")).select(*carry, "_p.*")
-    ranked = long.withColumn(
-        "_r", F.row_number().over(Window.partitionBy(carry[0]).orderBy(F.desc("s"), F.asc("pid")))
-    ).where(F.col("_r") <= k)
-    best = F.array_sort(F.collect_list(F.struct("_r", "pid", "txt", "s")))
-    return ranked.groupBy(*carry).agg(best.alias("_b")).select(
-        *carry,
-        F.col("_b.pid").alias("top_passage_ids"),
-        F.col("_b.txt").alias("top_texts"),
-        F.col("_b.s").alias("top_scores"),
-    )
+    asked = requests.where(F.col(query_col).isNotNull())
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    slices = max(partitions, -(-asked.count() // SLICE_REQUESTS))
+    known = passages.where(F.col("embedding").isNotNull()).select(
+        F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("_slice"), F.lit(True).alias("_is_passage"),
+        F.col("passage_id").cast("long").alias("passage_id"), "text", "embedding")
+    dealt = asked.select(*[F.col(name) for name in dict.fromkeys([*carry, query_col])],
+                         F.pmod(F.xxhash64(*carry, query_col), F.lit(slices)).cast("int").alias("_slice"),
+                         F.lit(False).alias("_is_passage"))
+    rows = (dealt.unionByName(known, allowMissingColumns=True).repartition(slices, "_slice")
+            .sortWithinPartitions("_slice", "_is_passage"))
+    schema = T.StructType([asked.schema[name] for name in carry] + TOP_FIELDS)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, waiting, open_slice = None, [], None
+        for number, is_passage, run in _runs(batches):
+            if number != current:
+                if open_slice:
+                    yield from open_slice.result(carry)
+                current, waiting, open_slice = number, [], None
+            if not is_passage:
+                waiting.append(run)
+            elif waiting or open_slice:
+                if not open_slice:
+                    open_slice, waiting = _Slice(pa.concat_tables(waiting), query_col, k), []
+                open_slice.read(run)
+        if open_slice:
+            yield from open_slice.result(carry)
+
+    return rows.mapInArrow(scan, schema)
 
 
 def top_k_rows(top: DataFrame, key: str = "request_id") -> DataFrame:

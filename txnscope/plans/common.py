@@ -33,12 +33,14 @@ def bronze_from_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
-    writer = df.write.mode(mode)
+    """Write a table.  Rows of a partition value are brought together first, so that
+    it gets few files, and more only where it is large."""
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        df.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode(mode).parquet(path)
 
 
-def read_back(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """A written table read back with its columns in the given order."""
-    return spark.read.parquet(path).select(*columns)
+def read_back(spark: SparkSession, path: str, written: DataFrame) -> DataFrame:
+    """A written table with the columns and types of the rows that went in, whatever its folder names look like."""
+    return spark.read.schema(written.schema).parquet(path).select(*written.columns)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from txnscope.operators import devices
 from txnscope.operators.risk import (
     SCORED_COLUMNS,
-    alert_feed,
     alert_rate_by_merchant,
     first_match_score,
     score_payments,
@@ -16,6 +15,8 @@ from txnscope.operators.risk import (
 from txnscope.operators.velocity import add_user_velocity
 from txnscope.plans.common import read_back, silver_from_records, write_table
 from txnscope.session import run_folder
+from txnscope.streaming.risk_stream import alert_stream
+from txnscope.streaming.runner import ensure_folder, finish, start_table_sink
 
 ALERT_COLUMNS = [
     "transaction_id", "user_id", "amount", "merchant", "country", "timestamp_parsed",
@@ -23,31 +24,32 @@ ALERT_COLUMNS = [
 ]
 
 
-def score_to_table(spark: SparkSession, base_dir: str, path: str) -> None:
-    """Score every silver payment and write the scored table partitioned by risk level."""
-    write_table(score_payments(silver_from_records(spark, base_dir)), path, partition_by=["risk_level"])
+def score_to_table(spark: SparkSession, base_dir: str, path: str) -> DataFrame:
+    """Score every silver payment, write the scored table partitioned by risk level and read it back."""
+    scored = score_payments(silver_from_records(spark, base_dir))
+    write_table(scored, path, partition_by=["risk_level"])
+    return read_back(spark, path, scored)
 
 
 def fraud_scoring_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score every silver payment with the points rules and 30-minute user velocity, classify its risk and write the scored table partitioned by risk level."""
-    out = run_folder(spark, "scored")
-    score_to_table(spark, base_dir, out)
-    return read_back(spark, out, SCORED_COLUMNS)
+    return score_to_table(spark, base_dir, run_folder(spark, "scored"))
 
 
 def fraud_alert_feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Alerts read from the stored scored table; the level filter prunes the
-    scan to the CRITICAL and HIGH partitions."""
-    out = run_folder(spark, "scored")
-    score_to_table(spark, base_dir, out)
-    return alert_feed(spark.read.parquet(out)).select(*ALERT_COLUMNS)
+    """Alerts published as they come into the stored scored table, of which only
+    the CRITICAL and HIGH partitions are read."""
+    out = run_folder(spark, "alerts")
+    score_to_table(spark, base_dir, f"{out}/scored")
+    alerts = alert_stream(spark, f"{out}/scored").select(*ALERT_COLUMNS)
+    ensure_folder(spark, f"{out}/alerts")
+    finish(start_table_sink(alerts, f"{out}/alerts", f"{out}/_checkpoint"))
+    return spark.read.schema(alerts.schema).parquet(f"{out}/alerts")
 
 
 def merchant_alert_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily alert counts and alert rate per merchant, from the stored scored table."""
-    out = run_folder(spark, "scored")
-    score_to_table(spark, base_dir, out)
-    return alert_rate_by_merchant(spark.read.parquet(out))
+    return alert_rate_by_merchant(score_to_table(spark, base_dir, run_folder(spark, "scored")))
 
 
 def user_velocity_30min(spark: SparkSession, base_dir: str) -> DataFrame:
