@@ -39,7 +39,8 @@ def test_retrieval_has_no_pair_join_and_no_broadcast(spark, small_dir):
 
     plan = _plan(explain_fraud_predictions(spark, small_dir))
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan and "Broadcast" not in plan
-    assert plan.count("Exchange hashpartitioning") == 1  # the one that deals the slices
+    # The one exchange deals the slices.
+    assert plan.count("Exchange") == 1 and "MapInArrow" in plan
 
 
 def test_partitioned_tables_have_few_files(spark, small_dir, tmp_path):
@@ -49,8 +50,8 @@ def test_partitioned_tables_have_few_files(spark, small_dir, tmp_path):
 
     silver = silver_from_records(spark, small_dir).repartition(8)
     write_table(silver, str(tmp_path / "silver"), partition_by=["transaction_date"])
-    files = read_back(spark, str(tmp_path / "silver"), silver).groupBy("transaction_date").agg(
-        F.count_distinct(F.input_file_name()).alias("files"))
+    files = (read_back(spark, str(tmp_path / "silver"), silver).withColumn("file", F.input_file_name())
+             .groupBy("transaction_date").agg(F.count_distinct("file").alias("files")))
     assert files.count() > 20 and files.agg(F.max("files")).first()[0] == 1
 
 
