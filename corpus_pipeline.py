@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from txnscope.llm.decontamination import drop_contaminated
-from txnscope.llm.jobs import packed, tokenizer_file
+from txnscope.llm.jobs import tokenizer_file
 from txnscope.llm.near_duplicates import keep_one_of_each_group
+from txnscope.llm.packing import training_sequences
 from txnscope.llm.pii import mask_personal_data
 from txnscope.llm.quality_rules import keep_good_documents
 from txnscope.session import run_folder
@@ -39,8 +40,8 @@ def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Places the tokenized documents in training sequences."""
-    return packed(docs)
+    """Tokenizes the documents and places their tokens in training sequences."""
+    return training_sequences(docs, tokenizer_file("word_bpe_49k.json"))
 
 
 STAGES = [
@@ -53,7 +54,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the table ``documents``; returns the packing of what is left."""
+    """All stages over the table ``documents``; returns the training sequences of what is left."""
     folder = run_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:

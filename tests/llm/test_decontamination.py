@@ -54,3 +54,17 @@ def test_best_span_equals_trying_all(spark):
     for a, b, s in found.collect():
         assert s.similarity == max(similarity(a[i:j], b) for i in range(9) for j in range(i + 1, 10))
         assert s.similarity == similarity(a[-s.before:s.n_shingles - s.before], b)
+
+
+def test_long_documents_and_many_items_without_broadcast(spark, make_docs, prose, monkeypatch):
+    """Each document holds the items that it should, also where nothing is sent to all executors."""
+    monkeypatch.setattr("txnscope.llm.text.MOST_BROADCAST_ROWS", 0)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        items = [(i, prose(i, 40)) for i in range(60)]
+        docs = [(i, " ".join(part for j in range(i, 60, 20) for part in (prose(1000 + j, 6000), items[j][1]))) for i in range(20)]
+        found = benchmark_passages(make_docs(docs), spark.createDataFrame(items, "item_id long, text string"))
+        assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i % 20, i) for i in range(60)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

@@ -54,3 +54,9 @@ def test_attention_model_learns_from_document_labels(spark, make_docs, prose):
     assert {r.doc_id for r in held_out} == {i for i in range(400) if zlib.crc32(str(i).encode()) % 5 == 0}
     assert np.mean([r.predicted == r.doc_id % 2 for r in held_out]) > 0.95
     assert len(found) == 402 and all(0 <= r.score <= 1 for r in found)
+
+
+def test_without_labels_or_documents(spark, make_docs, prose):
+    docs, labels = make_docs([(1, prose(1, 30)), (2, None)]), spark.createDataFrame([(1, None)], "doc_id long, quality int")
+    assert {(r.score, r.predicted) for r in rate_quality(docs, labels).collect()} == {(0.5, 1)}
+    assert rate_quality(docs.where("false"), labels).count() == 0

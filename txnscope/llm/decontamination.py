@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnscope.llm.text import broadcast_if_small, row_key, whole_text
+from txnscope.llm.text import broadcast_if_small, free_name, row_key, whole_text
 from txnscope.session import checkpoint_root
 
 SHINGLE_WORDS = 5
@@ -113,22 +113,31 @@ def _anchors(items: DataFrame, width: int) -> DataFrame:
         _hash_at(F.col("words"), i, width).alias("anchor"), i.alias("item_at")))
     chosen = F.slice(F.array_sort(hashed), F.lit(1), may_lack.cast("int") + 1)
     return (items.withColumn("starts", _starts(F.col("words"), F.lit(width)))
-            .select("n_words", F.inline(chosen)).distinct().checkpoint())
+            .select("item", "n_words", F.inline(chosen)).distinct().checkpoint())
 
 
-def _windows(docs: DataFrame, anchors: DataFrame, width: int, keys: list[str]) -> DataFrame:
-    """Item-sized windows of the documents around the anchors they hold, and the
-    shingles ``around`` them, from the word ``around_start``, as far as a similar span can reach."""
+def _places(docs: DataFrame, anchors: DataFrame, width: int) -> DataFrame:
+    """(row, item, n_words, begin): where in a document an item would begin, judging by
+    an anchor that both hold.  Positions are joined alone, without the documents' words."""
     words = F.col("doc_words")
-    start = F.greatest(F.lit(0), F.least(F.col("at") - F.col("item_at"), F.size(words) - F.col("n_words")))
+    return (docs.select("row", words, F.explode(_starts(words, F.lit(width))).alias("at"))
+            .select("row", "at", _hash_at(words, F.col("at"), width).alias("anchor"))
+            .join(broadcast_if_small(anchors), "anchor")
+            .select("row", "item", "n_words", (F.col("at") - F.col("item_at")).alias("begin")).distinct())
+
+
+def _windows(docs: DataFrame, places: DataFrame, keys: list[str]) -> DataFrame:
+    """Item-sized windows of the documents at these places, and the shingles
+    ``around`` them, from the word ``around_start``, as far as a similar span can reach."""
+    words = F.col("doc_words")
+    width = F.least("n_words", F.lit(SHINGLE_WORDS))
+    start = F.greatest(F.lit(0), F.least(F.col("begin"), F.size(words) - F.col("n_words")))
     reach = F.floor((F.col("n_words") - width + 1) * (1 / LEAST_SIMILARITY - 1) + 1e-9).cast("int")
     around_start = F.greatest(F.lit(0), F.col("start_word") - reach)
     around = F.slice(words, around_start + 1, F.col("start_word") + F.col("n_words") + reach - around_start)
-    return (docs.select(*keys, words, F.explode(_starts(words, F.lit(width))).alias("at"))
-            .select("*", _hash_at(words, F.col("at"), width).alias("anchor"))
-            .join(broadcast_if_small(anchors), "anchor")
-            .select(*keys, words, "n_words", start.alias("start_word"))
-            .select(*keys, "n_words", "start_word",
+    return (docs.join(broadcast_if_small(places), "row")
+            .select(*keys, words, "item", "n_words", start.alias("start_word"))
+            .select(*keys, "item", "n_words", "start_word",
                     F.array_join(F.slice(words, F.col("start_word") + 1, F.col("n_words")), " ").alias("window"),
                     around_start.alias("around_start"), F.array_join(around, " ").alias("around"))
             .distinct())
@@ -148,26 +157,22 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, keys: list[str] |
     checkpoint_root(docs.sparkSession)
     keys = keys or ["doc_id"]
     items = (benchmark.select("item_id", normal_words("text").alias("words"))
-             .withColumn("n_words", F.size("words")).where("n_words > 0"))
+             .withColumn("n_words", F.size("words")).where("n_words > 0").withColumn("item", F.xxhash64("item_id", "words")))
     width = F.least("n_words", F.lit(SHINGLE_WORDS))
-    worded = docs.select(*keys, normal_words("text").alias("doc_words"))
-    found = None
+    worded = docs.select(*keys, row_key().alias("row"), normal_words("text").alias("doc_words"))
+    places = docs.sparkSession.createDataFrame([], "row long, item long, n_words int, begin int")
     for (shingle_words,) in items.select(width).distinct().collect():  # five at most
-        of_width = _anchors(items.where(width == shingle_words), shingle_words)
-        part = _windows(worded, of_width, shingle_words, keys)
-        found = part if found is None else found.unionAll(part)
-    if found is None:
-        found = worded.where("false").select(*keys, F.lit(0).alias("n_words"), F.lit(0).alias("start_word"),
-                                             F.lit("").alias("window"), F.lit(0).alias("around_start"), F.lit("").alias("around"))
+        places = places.unionAll(_places(worded, _anchors(items.where(width == shingle_words), shingle_words), shingle_words))
+    found = _windows(worded, places.checkpoint(), keys)
     # The windows are few beside the documents: spread them for the work on each.
     found = found.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     windows = with_simhash(found.withColumn("words", F.split("window", " "))).drop("words", "window").checkpoint()
     wanted = with_simhash(items).select(
-        "item_id", "n_words", F.col("shingles").alias("item_shingles"),
+        "item", "item_id", F.col("shingles").alias("item_shingles"),
         F.col("fingerprint").alias("item_fingerprint"), F.col("blocks").alias("item_blocks")).checkpoint()
     first_shared = F.array_min(F.array_intersect("blocks", "item_blocks"))
     near = (windows.withColumn("block", F.explode("blocks"))
-            .join(wanted.withColumn("block", F.explode("item_blocks")), ["n_words", "block"])
+            .join(wanted.withColumn("block", F.explode("item_blocks")), ["item", "block"])
             .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= RADIUS)
             .where(F.col("block") == first_shared).checkpoint())
     similarity = weighted_similarity(F.col("shingles"), F.col("item_shingles"))
@@ -190,6 +195,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, keys: list[str] |
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, their columns unchanged."""
-    keyed = docs.withColumn("_row_key", row_key())
-    held = benchmark_passages(keyed, benchmark, ["_row_key"]).select("_row_key").distinct().checkpoint()
-    return keyed.join(broadcast_if_small(held), "_row_key", "left_anti").select(*docs.columns)
+    key = free_name(docs, "row_key")
+    keyed = docs.withColumn(key, row_key())
+    held = benchmark_passages(keyed, benchmark, [key]).select(key).distinct().checkpoint()
+    return keyed.join(broadcast_if_small(held), key, "left_anti").select(*docs.columns)

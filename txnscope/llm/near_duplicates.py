@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnscope.llm.components import connected_components
-from txnscope.llm.text import broadcast_if_small, row_key, use_text_batches, utf8
+from txnscope.llm.text import broadcast_if_small, free_name, row_key, use_text_batches, utf8
 from txnscope.session import checkpoint_root
 
 SHINGLE_WORDS = 3
@@ -142,14 +142,15 @@ def keep_one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     marked = docs.select("doc_id", row_key().alias("row_key"), fingerprint("text", shingle_words).alias("fingerprint"))
     marked = marked.checkpoint()
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+    key = free_name(docs, "row_key")
     first = (marked.groupBy("fingerprint", "row_key").agg(F.min(order).alias("row"), F.count("*").alias("rows"))
              .groupBy("fingerprint").agg(F.min("row").alias("row"), F.min_by("rows", "row").alias("rows"))
              .join(_grouped(marked, most_bits), "fingerprint")
-             .groupBy("component").agg(F.min("row")["row_key"].alias("_row_key"), F.min_by("rows", "row").alias("rows"))
+             .groupBy("component").agg(F.min("row")["row_key"].alias(key), F.min_by("rows", "row").alias("rows"))
              .checkpoint())
-    keyed = docs.withColumn("_row_key", row_key())
-    once = keyed.join(broadcast_if_small(first.where("rows = 1").select("_row_key")), "_row_key", "left_semi")
-    repeated = first.where("rows > 1").select("_row_key")
+    keyed = docs.withColumn(key, row_key())
+    once = keyed.join(broadcast_if_small(first.where("rows = 1").select(key)), key, "left_semi")
+    repeated = first.where("rows > 1").select(key)
     if not repeated.isEmpty():
-        once = once.unionByName(keyed.join(repeated, "_row_key", "left_semi").dropDuplicates(["_row_key"]))
+        once = once.unionByName(keyed.join(repeated, key, "left_semi").dropDuplicates([key]))
     return once.select(*docs.columns)

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import functools
 import os
-import re
 from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -22,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnscope.llm.text import use_text_batches, utf8
+from txnscope.llm.text import LATIN_LETTERS, PUNCTUATION, WordTable, row_key, use_text_batches, utf8
 from txnscope.session import checkpoint_root
 
 SEQUENCE_TOKENS = 4096
@@ -33,12 +32,6 @@ PIECES_PER_BUCKET = 20_000
 Pattern = tuple[tuple[int, int], ...]  # (length, how many of it) of one sequence
 
 
-# Latin letters that are one composed character each; nothing about them depends
-# on what stands beside them.
-LATIN_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-į]+")
-PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
-
-
 def _byte_characters() -> dict[int, int]:
     """The visible character that stands for each byte in byte-level vocabularies:
     itself if visible, else the next one from 256 on."""
@@ -47,7 +40,7 @@ def _byte_characters() -> dict[int, int]:
     return {b: 256 + i for i, b in enumerate(others)}
 
 
-class WordIds(dict):
+class WordIds:
     """Token ids of words as little-endian 32-bit numbers, encoded when first looked up.
 
     For tokenizers that fold case, drop white space and part letters from
@@ -55,24 +48,14 @@ class WordIds(dict):
     those of ``word`` and of ``.``.
     """
 
-    MOST_WORDS = 600_000
-    MOST_LETTERS = 900_000
-
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core
         self.tokenizer = Tokenizer.from_file(path)
         self.byte_characters = _byte_characters()
-        self.letters: dict[str, bytes] = {}
-
-    def bound(self) -> None:
-        """Drops known words where they have become too many."""
-        if len(self) > self.MOST_WORDS:
-            self.clear()
-        if len(self.letters) > self.MOST_LETTERS:
-            self.letters.clear()
+        self.letters = WordTable(self._encode_letters)
+        self.words = WordTable(self._encode_word)
 
     def _encode_letters(self, letters: str) -> bytes:
         """Ids of lower-case letters, which need no normalising and no splitting."""
@@ -80,20 +63,13 @@ class WordIds(dict):
             letters = letters.encode().decode("latin-1").translate(self.byte_characters)
         return array("I", [token.id for token in self.tokenizer.model.tokenize(letters)]).tobytes()
 
-    def __missing__(self, word: bytes) -> bytes:
+    def _encode_word(self, word: bytes) -> bytes:
         start = word.rstrip(PUNCTUATION)
         text = start.decode("utf-8", "replace")
         if LATIN_LETTERS.fullmatch(text):
-            letters = text.lower()
-            ids = self.letters.get(letters)
-            if ids is None:
-                ids = self.letters[letters] = self._encode_letters(letters)
-            if len(start) < len(word):
-                ids += self[word[len(start):]]
-        else:
-            ids = array("I", self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids).tobytes()
-        self[word] = ids
-        return ids
+            rest = word[len(start):]
+            return self.letters[text.lower()] + (self.words[rest] if rest else b"")
+        return array("I", self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids).tobytes()
 
 
 @functools.lru_cache(maxsize=2)
@@ -114,9 +90,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, sequence_tokens: int = SE
 
     @F.pandas_udf("array<binary>")
     def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known = _word_ids(tokenizer_path)
+        known = _word_ids(tokenizer_path).words
         for batch in batches:
-            known.bound()
             coded = (b"".join(map(known.__getitem__, text.split())) + end for text in batch)
             yield pd.Series([[ids[at:at + size] for at in range(0, len(ids), size)] for ids in coded])
 
@@ -244,3 +219,21 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
             .withColumn("_rank", F.col("_before") + F.row_number().over(in_bucket) - 1)
             .withColumn("_place", place("length", "_rank"))
             .select(*pieces.columns, "_place.sequence_id", "_place.offset"))
+
+
+def training_sequences(docs: DataFrame, tokenizer_path: str, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
+    """(doc_id, piece, start, length, ids, sequence_id, offset): the pieces of all documents with their tokens and places.
+
+    Ordered by ``offset``, the ``ids`` of a ``sequence_id`` are one training
+    sequence.  Places are found without the tokens, which are shuffled once.
+    Null and empty texts consist of the end alone; repeated rows have a place each.
+    """
+    pieces = token_pieces(docs.select(F.struct("doc_id", row_key().alias("row")).alias("doc_id"), "text"),
+                          tokenizer_path, sequence_tokens)
+    pieces = pieces.withColumn("row", F.col("doc_id.row")).withColumn("doc_id", F.col("doc_id.doc_id"))
+    places = (place_pieces(pieces.drop("ids"), sequence_tokens).groupBy("row", "piece")
+              .agg(F.collect_list(F.struct("sequence_id", "offset")).alias("places")))
+    tokens = pieces.groupBy("row", "piece").agg(
+        *[F.first(name).alias(name) for name in ("doc_id", "start", "length", "ids")])
+    return (tokens.join(places, ["row", "piece"])
+            .select("doc_id", "piece", "start", "length", "ids", F.inline("places")))

@@ -24,6 +24,10 @@ LEAST_GOOD_SCORE = 0.3
 # The model is fitted on at most this many labelled documents, those whose ids
 # have the least hashes; more do not change a model of this size.
 MOST_TRAINING_DOCUMENTS = 6000
+# For the fit, a longer document is represented by this many of its passages, evenly spread.
+MOST_TRAINING_PASSAGES = 64
+# The score of every document where there are no labels to learn from.
+SCORE_WITHOUT_LABELS = 0.5
 ENCODED, ATTENTION = 16, 8
 STEPS, BATCH_DOCUMENTS, RATE = 1500, 64, 0.01
 
@@ -121,8 +125,13 @@ def fit(bags: list[np.ndarray], labels: np.ndarray, seed: int = 7) -> Weights:
     return w
 
 
-def train_quality_model(docs: DataFrame, labels: DataFrame) -> Weights:
-    """Learns from labelled documents outside the held-out fold.
+def _spread(passages: np.ndarray) -> np.ndarray:
+    count = min(len(passages), MOST_TRAINING_PASSAGES)
+    return passages[np.arange(count) * len(passages) // count]
+
+
+def train_quality_model(docs: DataFrame, labels: DataFrame) -> Weights | None:
+    """Learns from labelled documents outside the held-out fold; None if there are none.
 
     ``labels`` has ``doc_id`` and ``quality`` (0 or 1); rows with nulls are left out.
     """
@@ -133,18 +142,20 @@ def train_quality_model(docs: DataFrame, labels: DataFrame) -> Weights:
 
     @F.pandas_udf("binary")
     def features(texts: pd.Series) -> pd.Series:
-        return pd.Series([passage_features(text).tobytes() for text in texts])
+        return pd.Series([_spread(passage_features(text)).tobytes() for text in texts])
 
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
             .select("doc_id", "quality", features(utf8("text")).alias("features")).orderBy("doc_id", "quality", "features").collect())
     if not rows:
-        raise ValueError("there is no labelled document to learn from")
+        return None
     bags = [np.frombuffer(row.features, np.float32).reshape(-1, FEATURES) for row in rows]
     return fit(bags, np.array([row.quality for row in rows], float))
 
 
-def quality_score(text: Column | str, weights: Weights) -> Column:
+def quality_score(text: Column | str, weights: Weights | None) -> Column:
     """Probability from 0 to 1 that a text is good; a null text counts as empty."""
+    if weights is None:
+        return F.lit(SCORE_WITHOUT_LABELS)
 
     @F.pandas_udf("double")
     def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -161,7 +172,8 @@ def rate_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """(doc_id, held_out, score, predicted), one row per row of ``docs``.
 
     Scores depend on the text alone.  ``held_out`` marks documents whose labels
-    the model never sees; a null id is not held out.
+    the model never sees; a null id is not held out.  Without labels every score is
+    ``SCORE_WITHOUT_LABELS``.
     """
     weights = train_quality_model(docs, labels)
     held_out = F.coalesce(id_remainder("doc_id", HELD_OUT_DIVISOR) == 0, F.lit(False))

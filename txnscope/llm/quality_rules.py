@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnscope.llm.text import broadcast_if_small, row_key, use_text_batches, utf8
+from txnscope.llm.text import broadcast_if_small, free_name, row_key, use_text_batches, utf8
 from txnscope.session import checkpoint_root
 
 SYMBOLS = b"#*$%&|<>"
@@ -250,6 +250,7 @@ def judge_quality(docs: DataFrame, model_path: str) -> DataFrame:
 
 def keep_good_documents(docs: DataFrame, model_path: str) -> DataFrame:
     """The documents that pass all rules, with their columns unchanged."""
-    keyed = docs.withColumn("_row_key", F.xxhash64(row_key(), "lang"))
-    rejected = _judged(keyed, model_path, ["_row_key"]).where("not kept").select("_row_key").distinct().checkpoint()
-    return keyed.join(broadcast_if_small(rejected), "_row_key", "left_anti").select(*docs.columns)
+    key = free_name(docs, "row_key")
+    keyed = docs.withColumn(key, F.xxhash64(row_key(), "lang"))
+    rejected = _judged(keyed, model_path, [key]).where("not kept").select(key).distinct().checkpoint()
+    return keyed.join(broadcast_if_small(rejected), key, "left_anti").select(*docs.columns)

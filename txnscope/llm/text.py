@@ -78,6 +78,14 @@ def row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def free_name(rows: DataFrame, name: str) -> str:
+    """The name, or one like it if the rows have such a column already."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """The given (checkpointed) narrow rows, marked for broadcast only if they are
     few; a join with more of them shuffles."""
