@@ -47,6 +47,24 @@ def test_auc_counts_ties_as_half(spark):
     assert auc == pytest.approx(brute)
 
 
+def test_crowded_scores_are_spread_over_many_ranges(spark):
+    from txnscope.operators.evaluation import binary_metrics, with_range
+
+    rng = np.random.default_rng(2)
+    scores = np.concatenate([rng.random(3000) * 1e-6, rng.random(20)])
+    labels = (rng.random(len(scores)) < 0.3 + 0.4 * (scores > np.median(scores))).astype(int)
+    rows = spark.createDataFrame([("m", int(y), 0, float(p)) for y, p in zip(labels, scores)],
+                                 "model_name string, label int, prediction int, probability double")
+    ranges = with_range(rows, ["model_name"], "probability")
+    sizes = [r["count"] for r in ranges.groupBy("_b").count().collect()]
+    assert len(sizes) > 200 and max(sizes) < 40
+    ordered = [r._b for r in ranges.orderBy("probability").collect()]
+    assert ordered == sorted(ordered)
+    positive, negative = scores[labels == 1], scores[labels == 0]
+    brute = (positive[:, None] > negative).mean() + (positive[:, None] == negative).mean() / 2
+    assert binary_metrics(rows, ["model_name"]).first().roc_auc == pytest.approx(brute)
+
+
 def test_auc_null_without_both_classes(spark):
     df = spark.createDataFrame([("m", 1, 1, 0.4)], "model_name string, label int, prediction int, probability double")
     assert binary_metrics(df, ["model_name"]).first().roc_auc is None

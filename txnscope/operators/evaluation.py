@@ -6,29 +6,44 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Score buckets used to compute ROC AUC without ordering all scores of a
-# model in one task.
-AUC_BUCKETS = 4096
+# Score ranges used to compute ROC AUC without ordering all scores of a model in
+# one task: STEP times STEP of them, cut where a sketch of the scores says.
+STEP = 16
 
 
 def _safe_div(n: Column, d: Column) -> Column:
     return F.when(d != 0, n.cast("double") / d).otherwise(F.lit(0.0))
 
 
+def with_range(values: DataFrame, group_cols: list[str], value_col: str) -> DataFrame:
+    """Adds ``_b``, the number of the range that a value lies in, counted from its
+    group's lowest.  Ranges hold about equally many rows, however crowded the values are."""
+    shares = [i / (STEP * STEP) for i in range(STEP * STEP)]
+    cuts = values.groupBy(*group_cols).agg(F.percentile_approx(value_col, shares).alias("_cuts"))
+
+    def below(some: Column) -> Column:
+        return F.size(F.filter(some, lambda cut: cut < F.col(value_col)))
+
+    # First the step that the value lies in, then its place within the step.
+    step = F.greatest(below(F.transform(F.sequence(F.lit(0), F.lit(STEP - 1)), lambda i: F.get("_cuts", i * STEP))) - 1, F.lit(0))
+    return (values.join(cuts, on=group_cols).withColumn("_step", step)
+            .withColumn("_b", F.col("_step") * STEP + below(F.slice("_cuts", F.col("_step") * STEP + 1, F.lit(STEP))))
+            .drop("_cuts", "_step"))
+
+
 def roc_auc(scored: DataFrame, group_cols: list[str], label_col: str = "label",
             prob_col: str = "probability") -> DataFrame:
     """Exact ROC AUC per group: the probability that a random positive scores
     above a random negative, ties counting one half; null without both classes.
 
     Scores are first counted per distinct value; the number of negatives below
-    each value comes from per-bucket totals (a small table) plus a running
-    sum within the value's bucket.
+    each value comes from per-range totals (a small table) plus a running
+    sum within the value's range.
     """
     values = scored.groupBy(*group_cols, F.col(prob_col).alias("_p")).agg(
         F.count_if(F.col(label_col) == 1).alias("_pos"), F.count_if(F.col(label_col) == 0).alias("_neg")
     )
-    bucket = F.least(F.greatest(F.floor(F.col("_p") * AUC_BUCKETS), F.lit(-1)), F.lit(AUC_BUCKETS)).cast("int")
-    values = values.withColumn("_b", bucket)
+    values = with_range(values, group_cols, "_p")
     per_bucket = values.groupBy(*group_cols, "_b").agg(F.sum("_neg").alias("_bneg"))
     before = Window.partitionBy(*group_cols).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(*group_cols, "_b", F.coalesce(F.sum("_bneg").over(before), F.lit(0)).alias("_off"))
