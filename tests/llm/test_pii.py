@@ -42,6 +42,17 @@ def test_checksum_and_context_confirm_further_kinds():
     assert find_spans("part 555-010-9999") == []
 
 
+def test_context_words_count_as_whole_words_only():
+    card = "3782 822463 10005"  # a published test number
+    assert [s.kind for s in find_spans(f"Visa or Amex {card}")] == ["short_card"]
+    assert [s.kind for s in find_spans(f"Kreditkartennummer {card}")] == ["short_card"]
+    for text in (f"discard {card}", f"advisable {card}", "basically 555-010-9999", f"{card} {'-' * 35} cardinal",
+                 f"discard{'.' * 36}{card}"):
+        assert find_spans(text) == [], text
+    assert find_spans("serial DE89 3704 0044 0532 0130 00") == []
+    assert [s.kind for s in find_spans("IBAN, not serial: DE89 3704 0044 0532 0130 00")] == ["iban"]
+
+
 def test_account_numbers_of_all_countries():
     for account in ("SK3112000000198742637541", "SI56263300012039086", "HR1210010051863000160", "BG80BNBG96611020345678",
                     "EE382200221020145685", "LV80BANK0000435195001", "LT121000011101001000",

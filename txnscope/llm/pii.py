@@ -41,16 +41,20 @@ IBAN_LENGTHS = {
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "iban", "short_card", "national_phone")
 
-# Score of a span before its surroundings are looked at, and the words that
-# raise it.  Spans count from LEAST_SCORE; base kinds always do.
+# Score of a span before its surroundings are looked at, the whole words that
+# raise it and those that lower it, as they announce other numbers.  Spans count
+# from LEAST_SCORE; base kinds always do.
 START_SCORE = {"iban": 0.8, "short_card": 0.3, "national_phone": 0.3}
 CONTEXT = {
-    "iban": re.compile(r"iban|konto|account|compte|cuenta", re.I),
-    "short_card": re.compile(r"card|karte|carte|tarjeta|visa|amex|credit", re.I),
-    "national_phone": re.compile(r"phone|tel\b|telefon|tel[eé]fono|mobil|call|fax", re.I),
+    "iban": re.compile(r"\b(?:iban|(?:bank)?konto(?:nummer|nr)?|accounts?|comptes?|cuentas?)\b", re.I),
+    "short_card": re.compile(r"\b(?:cards?|(?:kredit|debit)?karten?(?:nummer|nr)?|cartes?|tarjetas?|visa|amex|credit)\b", re.I),
+    "national_phone": re.compile(
+        r"\b(?:(?:tele|cell)?phones?|tel|telefon(?:nummer|nr)?|t[eé]l[eé]phone|tel[eé]fonos?|mobile?|mobilnummer|call|fax)\b", re.I),
 }
+OTHER_NUMBERS = re.compile(r"\b(?:serial|tracking|isbn|sku|seriennummer)\b", re.I)
 CONTEXT_SCORE = 0.4
 CONTEXT_CHARS = 40
+LONGEST_CONTEXT_WORD = 20
 LEAST_SCORE = 0.6
 
 
@@ -112,9 +116,15 @@ def proposed_spans(text: str) -> Iterator[Span]:
         yield Span("national_phone", *m.span())
 
 
+def _is_near(words: re.Pattern, text: str, span: Span) -> bool:
+    """Whether one of the words begins within ``CONTEXT_CHARS`` of the span."""
+    after = words.search(text, span.end, span.end + CONTEXT_CHARS + LONGEST_CONTEXT_WORD)
+    return bool(words.search(text, max(0, span.start - CONTEXT_CHARS), span.start)
+                or after and after.start() < span.end + CONTEXT_CHARS)
+
+
 def _score(text: str, span: Span) -> float:
-    around = text[max(0, span.start - CONTEXT_CHARS):span.start] + "\n" + text[span.end:span.end + CONTEXT_CHARS]
-    return START_SCORE[span.kind] + CONTEXT_SCORE * bool(CONTEXT[span.kind].search(around))
+    return START_SCORE[span.kind] + CONTEXT_SCORE * (_is_near(CONTEXT[span.kind], text, span) - _is_near(OTHER_NUMBERS, text, span))
 
 
 def find_spans(text: str) -> list[Span]:
