@@ -22,3 +22,16 @@ def test_full_texts_inside_other_text(spark, make_docs, prose):
     found = sorted((r.doc_id, r.unit, r.position, r.license) for r in find_licenses(make_docs(docs), known).collect())
     assert found[:len(full)] == [(i, "passage", 31, name) for i, (name, _) in enumerate(full)]
     assert [(r[0], r[3]) for r in found[len(full):]] == [(100, full[0][0])] * 2
+
+
+def test_headers_tags_and_copyright_signs(spark, make_docs, prose):
+    known = known_licenses(spark)
+    texts = {r.text[:30]: r.text for r in known.collect()}
+    header = next(text for text in texts.values() if text.startswith('Licensed under the Apache License, Version 2.0 (the'))
+    mit = next(text for text in texts.values() if text.startswith("Permission is hereby granted, free"))
+    commented = "\n".join(f"# {line}" for line in header.split("\n"))
+    docs = make_docs([
+        (1, f"# Copyright 2020 A\n#\n{commented}\n\n{prose(1, 20)}"), (2, f"// SPDX-License-Identifier: BSD-3-Clause\n{prose(2, 20)}"),
+        (3, f"(c) 2020 A. Person\n{mit}"), (4, f"\u00a9 2021 B. Person\n{mit}"), (5, f"(c) You must keep this.\n{mit}")])
+    found = {(r.doc_id, r.unit, r.license) for r in find_licenses(docs, known).collect()}
+    assert {(1, "passage", "Apache-2.0"), (2, "line", "BSD-3-Clause"), (3, "text", "MIT"), (4, "text", "MIT"), (5, "passage", "MIT")} == found

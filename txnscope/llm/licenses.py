@@ -49,7 +49,7 @@ PARTS = "array<struct<unit:string,position:int,part:string>>"
 
 def normal_lines(text: Column) -> Column:
     """Lower-case words parted by single blanks or line ends; copyright lines are left empty."""
-    lines = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\n]*+(?:copyright\s*(?:\(c\)|©|\d)|\(c\)|©|all rights reserved).*$", "")
+    lines = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\n(©]*+(?:\(?copyright\s*(?:\(c\)|©|\d)|(?:\(c\)|©)\s*\d{4}|all rights reserved).*$", "")
     return F.regexp_replace(lines, r"[^\p{L}\p{N}\n]++", " ")
 
 
@@ -67,9 +67,11 @@ def license_digest(lines: Column) -> Column:
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """(license, text) of the licences that come with the library."""
+    """(license, text) of the licences that come with the library, and of the tag that names each in source files."""
     texts = [(path.stem.split("_")[0], path.read_text()) for path in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))]
-    return spark.createDataFrame([*STATEMENTS, *texts], "license string, text string")
+    known = [*STATEMENTS, *texts]
+    tags = [(name, f"SPDX-License-Identifier: {name}") for name in sorted({name for name, _ in known})]
+    return spark.createDataFrame([*known, *tags], "license string, text string")
 
 
 def _passages(text: Column, known_texts: list[str]) -> Column:
