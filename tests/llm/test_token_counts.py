@@ -36,3 +36,15 @@ def test_whole_texts_in_spark(make_docs, piece_model, monkeypatch):
         expected = len(library.encode(text or ""))
         assert (rows[i].n_tokens, rows[i].n_bytes, rows[i].over_limit) == (expected, len((text or "").encode()), expected > 4096)
     assert count_tokens(make_docs([(None, "a"), (None, "a")]), piece_model).count() == 2
+
+
+def test_tables_stay_small(piece_model, monkeypatch):
+    """Counts stay right while compiled states and known words are dropped again and again."""
+    monkeypatch.setattr(TokenTransducer, "MOST_STATES", 20)
+    library = sentencepiece.SentencePieceProcessor(model_file=piece_model)
+    transducer = TokenTransducer(piece_model)
+    transducer.words.most_bytes = transducer.parts.most_bytes = 2000
+    for text in [*made_up_texts(500), "stein" * 400]:
+        chunks = [(SPACE + text.replace(" ", SPACE))[i:i + 9] for i in range(0, len(text) + 1, 9)]
+        assert transducer.finish(transducer.scan(list(map(transducer.state_map, chunks)))) == len(library.encode(text))
+        assert len(transducer.rows) <= 22 and transducer.words.bytes <= 2000

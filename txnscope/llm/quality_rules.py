@@ -59,7 +59,8 @@ MEASURES = (
 class WordTokens(dict):
     """Numbers the words it meets and keeps the vocabulary's tokens of each."""
 
-    MOST_WORDS = 300_000
+    MOST_BYTES = 100_000_000
+    WORD_BYTES = 150  # what a word takes beside itself and its tokens
 
     def __init__(self, model_path: str):
         import sentencepiece
@@ -72,6 +73,7 @@ class WordTokens(dict):
 
     def forget(self) -> None:
         self.clear()
+        self.bytes = 0
         self.new: list[bytes] = []
         self.chars = np.empty(0, np.int64)
         self.starts = np.zeros(1, np.int64)
@@ -92,6 +94,7 @@ class WordTokens(dict):
         self.chars = np.concatenate([self.chars, np.fromiter(map(len, words), np.int64, len(words))])
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
         self.tokens = np.concatenate([self.tokens, np.fromiter(chain.from_iterable(coded), np.int32, lengths.sum())])
+        self.bytes += sum(map(len, self.new)) + self.WORD_BYTES * len(self.new) + 4 * int(lengths.sum())
         self.new = []
 
     def tokens_of(self, numbers: np.ndarray) -> np.ndarray:
@@ -156,7 +159,7 @@ def quality_measures(text: Column | str, model_path: str) -> Column:
     def measures(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known = _word_tokens(model_path)
         for texts in batches:
-            if len(known) > known.MOST_WORDS:
+            if known.bytes > known.MOST_BYTES:
                 known.forget()
             numbered = [known.number(text.split()) for text in texts]
             known.encode_new()

@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnscope.llm.text import use_text_batches, whole_text
+from txnscope.llm.text import WordTable, use_text_batches, whole_text
 
 SPACE = "▁"  # stands for a space in the vocabulary
 CHUNK_CHARS = 100_000
@@ -37,7 +37,6 @@ class TokenTransducer:
     """Token counts of a sentencepiece BPE model with byte fallback."""
 
     MOST_STATES = 150_000
-    MOST_WORDS = 1_000_000
 
     def __init__(self, model_path: str):
         import sentencepiece
@@ -54,7 +53,8 @@ class TokenTransducer:
             raise ValueError("pieces of this vocabulary cross word starts")
         self.word = re.compile(f"\n|{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+")
         self.merged: dict[str, tuple[list[str], list[str]] | None] = {}
-        self.words: dict[str, int] = {}
+        self.parts = WordTable(self._run)
+        self.words = WordTable(self._count_parts)
         self._forget_states()
 
     def _forget_states(self) -> None:
@@ -121,27 +121,27 @@ class TokenTransducer:
     def _run(self, part: str) -> int:
         state = total = 0
         for char in part:
-            state, change = self.rows[state][1].get(char) or self._compile(state, char)
+            arc = self.rows[state][1].get(char)
+            if arc is None:
+                if len(self.rows) > self.MOST_STATES:
+                    places = self.rows[state][0]
+                    self._forget_states()
+                    state = self._state(places)
+                arc = self._compile(state, char)
+            state, change = arc
             total += change
         return total
 
     def count_word(self, word: str) -> int:
         """Tokens from a word start to the next one."""
-        if word in self.words:
-            return self.words[word]
-        if len(self.words) > self.MOST_WORDS:
-            self.words.clear()
-        if len(self.rows) > self.MOST_STATES:
-            self._forget_states()
+        return self.words[word]
+
+    def _count_parts(self, word: str) -> int:
         total = start = 0
         for end in range(1, len(word) + 1):
             if word[end - 1:end + 1] not in self.neighbours:
-                part = word[start:end]
-                if part not in self.words:
-                    self.words[part] = self._run(part)
-                total += self.words[part]
+                total += self.parts[word[start:end]]
                 start = end
-        self.words[word] = total
         return total
 
     def state_map(self, chunk: str) -> StateMap:
@@ -166,6 +166,12 @@ class TokenTransducer:
             return left[0], left[1] + count, head
         return left[0], left[1] + count + self.count_word(head) + right[1], right[2]
 
+    def scan(self, maps: list[StateMap]) -> StateMap:
+        """The map of a whole text: neighbours compose in pairs, then the pairs, and so on."""
+        while len(maps) > 1:
+            maps = [functools.reduce(self.compose, maps[i:i + 2]) for i in range(0, len(maps), 2)]
+        return maps[0]
+
     def finish(self, state_map: StateMap) -> int:
         """Tokens of a whole text from its map."""
         start, count, end = state_map
@@ -202,7 +208,7 @@ def count_tokens(docs: DataFrame, model_path: str, most_tokens: int = MOST_TOKEN
         transducer = _transducer(model_path)
         for texts in batches:
             yield pd.Series([
-                transducer.finish(functools.reduce(transducer.compose, [(m["start"], m["tokens"], m["end"]) for m in maps]))
+                transducer.finish(transducer.scan([(m["start"], m["tokens"], m["end"]) for m in maps]))
                 for maps in texts], dtype="int64")
 
     last_chunk = F.greatest(F.floor((F.length("text") - 1) / CHUNK_CHARS), F.lit(0)).cast("int")
