@@ -194,11 +194,17 @@ class ShardLearner:
         order = np.argsort(rows)
         rows = rows[order]
         first = np.flatnonzero(np.diff(rows, prepend=-1))
-        slopes = np.add.reduceat(np.take(errors, order // KINDS, 0), first)
-        found = rows[first]
-        self.met[found] += np.diff(first, append=len(rows))
-        self.slopes[found] += np.einsum("ij,ij->i", slopes, slopes)
-        self.weights[found] -= RATE * slopes / np.sqrt(self.slopes[found])[:, None]
+        found, times = rows[first], np.diff(first, append=len(rows))
+        slopes = np.take(errors, order[first] // KINDS, 0)
+        again = times > 1  # most rows are met once, and only the others need adding up
+        if again.any():
+            parts = np.take(errors, order[np.repeat(again, times)] // KINDS, 0)
+            slopes[again] = np.add.reduceat(parts, np.cumsum(times[again]) - times[again])
+        self.met[found] += times
+        sums = self.slopes[found] + np.einsum("ij,ij->i", slopes, slopes)
+        self.slopes[found] = sums
+        slopes *= (RATE / np.sqrt(sums))[:, None]
+        self.weights[found] = np.take(self.weights, found, 0) - slopes
 
 
 PAIR = -1  # stands for the ending in rows that are sampled pairs
