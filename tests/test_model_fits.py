@@ -96,3 +96,10 @@ def test_scoring_with_a_given_model_trains_none(spark, small_dir, tmp_path, monk
     batch = model_jobs.model_batch_scoring(spark, small_dir, saved)
     assert batch.count() == model_jobs.complete_feature_rows(spark, small_dir).count()
     assert model_jobs.model_stream_scoring(spark, small_dir, saved).exceptAll(batch).isEmpty()
+
+
+def test_deep_forests_keep_the_node_of_each_row():
+    from txnscope.models import classifiers as C
+
+    assert C.forest(depth=None).getCacheNodeIds() and C.forest(depth=15).getCacheNodeIds()
+    assert not C.forest().getCacheNodeIds()
