@@ -103,3 +103,14 @@ def test_deep_forests_keep_the_node_of_each_row():
 
     assert C.forest(depth=None).getCacheNodeIds() and C.forest(depth=15).getCacheNodeIds()
     assert not C.forest().getCacheNodeIds()
+
+
+def test_training_table_has_parts_for_many_cores(spark, tmp_path):
+    from txnscope.plans.model_jobs import SEARCH_ROWS_PER_PARTITION, split_rows
+    from txnscope.schemas import FEATURE_ROW_SCHEMA
+
+    values = {"row_id": "id", "is_fraud": "id % 10"}
+    columns = [f"cast({values.get(f.name, '1')} as {f.dataType.simpleString()}) as {f.name}" for f in FEATURE_ROW_SCHEMA]
+    spark.range(120_000).selectExpr(*columns).write.parquet(f"{tmp_path}/feature_rows.parquet")
+    assert len(split_rows(spark, str(tmp_path), f"{tmp_path}/fit").inputFiles()) == 3
+    assert len(split_rows(spark, str(tmp_path), f"{tmp_path}/search", SEARCH_ROWS_PER_PARTITION).inputFiles()) == 1
