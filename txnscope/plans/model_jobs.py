@@ -3,6 +3,7 @@ scoring and hold-out evaluation."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.ml import PipelineModel
@@ -135,9 +136,11 @@ def train_and_select(spark: SparkSession, base_dir: str, folder: str) -> tuple[D
         C.FOREST: C.forest(),
         C.BOOSTING: C.boosting(),
     }
-    fitted, scored = {}, None
-    for name, est in candidates.items():
-        fitted[name] = _fit(rows, est)
+    # Side by side, as boosting runs many short jobs that leave machines idle.
+    with ThreadPoolExecutor(len(candidates)) as pool:
+        fitted = dict(zip(candidates, pool.map(lambda est: _fit(rows, est), candidates.values())))
+    scored = None
+    for name in candidates:
         preds = _test_predictions(fitted[name], rows).withColumn("model_name", F.lit(name))
         scored = preds if scored is None else scored.unionByName(preds)
     metrics = rank_by_f1(binary_metrics(scored, ["model_name"], label_col=LABEL_COLUMN))
