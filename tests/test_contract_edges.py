@@ -5,11 +5,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from txnscope.functions.parsing import decode_payment
+from txnscope.functions.parsing import decode_payment, parse_event_time
 from txnscope.models.classifiers import min_rows_per_node
 from txnscope.operators.kpis import distinct_count
 from txnscope.operators.retrieval import retrieve_top_k
 from txnscope.session import checkpoint_root
+from txnscope.streaming.layers import bronze_from_topic, silver_from_bronze
 
 
 @pytest.mark.parametrize("text, amount", [
@@ -52,3 +53,19 @@ def test_a_cluster_needs_a_shared_folder():
     context = SimpleNamespace(master="spark://host:7077", getConf=lambda: {}, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         checkpoint_root(SimpleNamespace(sparkContext=context))
+
+
+def test_cleaning_parses_each_message_once(spark):
+    topic = spark.range(2).selectExpr(
+        "cast(null as binary) key", "cast(string(id) as binary) value", "'payments' topic", "0 partition", "id offset",
+        "current_timestamp() timestamp")
+    silver = silver_from_bronze(bronze_from_topic(topic))
+    assert silver._jdf.queryExecution().optimizedPlan().toString().count("from_json(ArrayType") == 1
+
+
+@pytest.mark.parametrize("text, hour", [
+    ("2025-06-03T10:11:12.5Z", 10), ("2025-06-03 10:11:12", 10), ("2025-06-03T10:11:12\n", None),
+    ("2025-02-30T10:11:12", None), ("2025-06-03T24:00:00", None), ("2025-06-03T10:11", None),
+])
+def test_event_times_have_one_form(spark, text, hour):
+    assert spark.createDataFrame([(text,)], "t string").select(F.hour(parse_event_time(F.col("t")))).first()[0] == hour

@@ -31,9 +31,11 @@ def decode_messages(messages: DataFrame, clock: Column | None = None) -> DataFra
     payment fields beside the envelope.  No row is dropped; an undecodable
     value yields nulls in all nine fields.
     """
+    # Exploded from an array of one, since Spark would move later filters on the
+    # fields below a plain column and parse the text again for each of them.
     decoded = messages.select(
         F.col("key").cast("string").alias("kafka_key"),
-        decode_payment(F.col("value").cast("string")).alias("_record"),
+        F.explode(F.array(decode_payment(F.col("value").cast("string")))).alias("_record"),
         "topic",
         "partition",
         "offset",
