@@ -114,3 +114,15 @@ def test_training_table_has_parts_for_many_cores(spark, tmp_path):
     spark.range(120_000).selectExpr(*columns).write.parquet(f"{tmp_path}/feature_rows.parquet")
     assert len(split_rows(spark, str(tmp_path), f"{tmp_path}/fit").inputFiles()) == 3
     assert len(split_rows(spark, str(tmp_path), f"{tmp_path}/search", SEARCH_ROWS_PER_PARTITION).inputFiles()) == 1
+
+
+def test_whole_table_forest_keeps_nodes_and_grows_the_same_trees(spark, small_dir):
+    from txnscope.models import classifiers as C
+    from txnscope.plans import model_jobs
+
+    rows = model_jobs.split_rows(spark, small_dir)
+    kept = model_jobs._forest()
+    assert kept.getCacheNodeIds()
+    trees = [model_jobs._fit(rows, forest.setNumTrees(5)).stages[-1].toDebugString.split("\n", 1)[1]
+             for forest in (kept, C.forest())]
+    assert trees[0] == trees[1]

@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -80,6 +81,12 @@ def _fit(rows: DataFrame, estimator, scale: bool = True) -> PipelineModel:
     return C.pipeline(estimator, scale=scale).fit(rows.where("split = 'train'"))
 
 
+def _forest() -> RandomForestClassifier:
+    """The forest for whole tables: each row's node is kept, so that no level walks
+    the trees from their roots again; the trees are the same."""
+    return C.forest().setCacheNodeIds(True)
+
+
 def fit_logistic_regression(spark: SparkSession, base_dir: str) -> DataFrame:
     """Coefficients (per standardised feature) and intercept of the L2 logistic regression."""
     rows = split_rows(spark, base_dir)
@@ -97,7 +104,7 @@ def _test_predictions(model: PipelineModel, rows: DataFrame) -> DataFrame:
 def fit_random_forest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit the 100-tree forest (depth 10, seed 42) on the train rows; probability and class for each test row."""
     rows = split_rows(spark, base_dir)
-    return _test_predictions(_fit(rows, C.forest(), scale=False), rows)
+    return _test_predictions(_fit(rows, _forest(), scale=False), rows)
 
 
 def fit_gradient_boosting(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -118,7 +125,7 @@ def importance_table(spark: SparkSession, names: list[str], importances) -> Data
 def feature_importance_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
     """Impurity importances of the fitted forest, largest first."""
     rows = split_rows(spark, base_dir)
-    forest = _fit(rows, C.forest(), scale=False).stages[-1]
+    forest = _fit(rows, _forest(), scale=False).stages[-1]
     return importance_table(spark, FEATURE_COLUMNS, forest.featureImportances)
 
 
@@ -133,7 +140,7 @@ def train_and_select(spark: SparkSession, base_dir: str, folder: str) -> tuple[D
     n_train = rows.where("split = 'train'").count()
     candidates = {
         C.LOGISTIC: C.logistic(n_train),
-        C.FOREST: C.forest(),
+        C.FOREST: _forest(),
         C.BOOSTING: C.boosting(),
     }
     # Side by side, as boosting runs many short jobs that leave machines idle.
@@ -264,7 +271,7 @@ def scheduled_model_training(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = label_double(stratified_split(extract, order=seeded_order(content), id_col=None))
     write_table(rows, f"{folder}/split")
     rows = spark.read.parquet(f"{folder}/split")
-    model = C.pipeline(C.forest(), features=SCHEDULED_FEATURES, scale=False).fit(rows.where("split = 'train'"))
+    model = C.pipeline(_forest(), features=SCHEDULED_FEATURES, scale=False).fit(rows.where("split = 'train'"))
     preds = C.predictions(model, rows.where("split = 'test'"), [LABEL_COLUMN])
     metrics = release_gate(binary_metrics(preds, label_col=LABEL_COLUMN))
     write_table(importance_table(spark, SCHEDULED_FEATURES, model.stages[-1].featureImportances),
