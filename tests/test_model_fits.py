@@ -116,11 +116,13 @@ def test_training_table_has_parts_for_many_cores(spark, tmp_path):
     assert len(split_rows(spark, str(tmp_path), f"{tmp_path}/search", SEARCH_ROWS_PER_PARTITION).inputFiles()) == 1
 
 
-def test_whole_table_forest_keeps_nodes_and_grows_the_same_trees(spark, small_dir):
+def test_whole_table_forest_keeps_nodes_and_grows_the_same_trees(spark):
     from txnscope.models import classifiers as C
     from txnscope.plans import model_jobs
+    from txnscope.schemas import FEATURE_COLUMNS
 
-    rows = model_jobs.split_rows(spark, small_dir)
+    features = [f"cast(pmod(hash(id, {i}), 40) as double) as {name}" for i, name in enumerate(FEATURE_COLUMNS)]
+    rows = spark.range(0, 600, 1, 2).selectExpr("'train' as split", "cast(pmod(hash(id), 3) = 0 as double) as label", *features)
     kept = model_jobs._forest()
     assert kept.getCacheNodeIds()
     trees = [model_jobs._fit(rows, forest.setNumTrees(5)).stages[-1].toDebugString.split("\n", 1)[1]
